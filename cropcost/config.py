@@ -8,6 +8,7 @@ storage. Checkpoints go to the folder that ``spark.checkpoint.dir`` names.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,5 +58,11 @@ def streaming_checkpoint(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/cropcost-streams/{name}"
 
 
+def dataset_tag(data_dir: str) -> str:
+    """A short stable tag of an input folder, so that persistent tables and
+    stream checkpoints of different inputs never mix."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+
+
 def fresh_suffix() -> str:
     return uuid.uuid4().hex[:12]
