@@ -206,17 +206,35 @@ ATOM_SCHEMA = StructType(
 )
 
 
+_CONSTANT_TABLES: dict[tuple[int, str], DataFrame] = {}
+
+
+def _constant(spark: SparkSession, name: str, build) -> DataFrame:
+    """A constant lookup table, created once per session (a local relation)."""
+    key = (id(spark), name)
+    if key not in _CONSTANT_TABLES:
+        _CONSTANT_TABLES[key] = build()
+    return _CONSTANT_TABLES[key]
+
+
 def atom_table(spark: SparkSession) -> DataFrame:
     rows = [(a, v, dims, metric) for a, (v, dims, metric) in ATOMS.items()]
-    return spark.createDataFrame(rows, ATOM_SCHEMA)
+    return _constant(spark, "atoms", lambda: spark.createDataFrame(rows, ATOM_SCHEMA))
 
 
 def prefix_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(PREFIXES.items()), "prefix string, prefix_factor double")
+    return _constant(
+        spark, "prefixes", lambda: spark.createDataFrame(list(PREFIXES.items()), "prefix string, prefix_factor double")
+    )
 
 
 def alias_table(spark: SparkSession, aliases=UNIT_ALIASES) -> DataFrame:
-    return spark.createDataFrame(list(aliases), "unit string, meant string, alias_factor double")
+    def build() -> DataFrame:
+        return spark.createDataFrame(list(aliases), "unit string, meant string, alias_factor double")
+
+    if aliases is UNIT_ALIASES:
+        return _constant(spark, "aliases", build)
+    return build()
 
 
 # ----------------------------------------------------------------- parsing

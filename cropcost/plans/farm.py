@@ -13,25 +13,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropcost.config import cut_lineage, output_path
+from cropcost.config import output_path
 from cropcost.functions.text import farm_of_file, first_segment, null_safe_key
-from cropcost.functions.units import unit_dimension, unit_terms, units_of, with_conversion
+from cropcost.functions.units import unit_terms, with_conversion
 from cropcost.operators import bom, costing, farm, geography, pricing
 from cropcost.operators import survey as survey_ops
 from cropcost.sources import ingest
+from cropcost.plans import vocabulary
 from cropcost.sources.tables import Tables
 
-UNIT_TABLES = (
-    "operation_lines",
-    "material_catalog",
-    "material_requirements",
-    "price_quotes",
-    "schedule_entries",
-    "crop_budget_lines",
-    "budget_docs",
-)
-
-
 class FarmModel:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -67,13 +57,7 @@ class FarmModel:
     @cached_property
     def dim(self) -> DataFrame:
         """Unit dimension over every unit string the costing joins compare."""
-        frames = [
-            self.lines.select("unit"),
-            self.edges.select(F.col("child_unit").alias("unit")),
-            self.edges.select(F.col("per_unit").alias("unit")),
-            self.quotes.select(F.regexp_replace("unit", r"^us\$/", "").alias("unit")),
-        ]
-        return cut_lineage(unit_dimension(units_of(*frames)))
+        return vocabulary.dimension(self.t)
 
     @cached_property
     def paths(self) -> DataFrame:
@@ -175,7 +159,7 @@ def integrity_check(m: FarmModel) -> DataFrame:
     unknown_material = report(
         lines.join(catalog, "material", "left_anti"), "unknown_material", null_safe_key(F.col("farm"), F.col("material"))
     )
-    unit_status = unit_dimension(lines.select("unit")).select("unit", "status")
+    unit_status = m.dim.select("unit", "status")
     unknown_unit = report(
         lines.join(unit_status, "unit").where(F.col("status") != "ok"), "unknown_unit", null_safe_key(F.col("unit"))
     )
@@ -218,18 +202,16 @@ def integrity_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 # ----------------------------------------------------------------- units
 
-def _table_units(t: Tables) -> DataFrame:
-    return units_of(*[getattr(t, name).select("unit") for name in UNIT_TABLES])
-
-
 def unit_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms of every unit string in the tables."""
-    return unit_terms(_table_units(Tables(spark, data_dir)))
+    return unit_terms(vocabulary.table_units(Tables(spark, data_dir)))
 
 
 def unit_canonicalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit string in the tables as a factor and base-unit exponents."""
-    return unit_dimension(_table_units(Tables(spark, data_dir))).select("unit", "factor", "dims", "status")
+    t = Tables(spark, data_dir)
+    units = vocabulary.table_units(t)
+    return vocabulary.dimension(t).join(units, "unit", "left_semi").select("unit", "factor", "dims", "status")
 
 
 def unit_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,10 +226,7 @@ def unit_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regexp_replace("unit", r"^us\$/", "").alias("unit_b"),
     )
     pairs = cat.join(q, ["material", "authority"]).select("unit_a", "unit_b").distinct()
-    dim = unit_dimension(
-        pairs.select(F.col("unit_a").alias("unit")).unionByName(pairs.select(F.col("unit_b").alias("unit")))
-    )
-    j = with_conversion(pairs, dim, "unit_a", "unit_b", prefix="cf")
+    j = with_conversion(pairs, vocabulary.dimension(t), "unit_a", "unit_b", prefix="cf")
     conformant = (
         F.when(F.col("cf_status") == "ok", F.lit(True))
         .when(F.col("cf_status") == "nonconformant", F.lit(False))
@@ -265,8 +244,7 @@ def unit_convert(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     j = m.lines.join(cat, ["authority", "material"])
-    dim = unit_dimension(j.select("unit").unionByName(j.select(F.col("to_unit").alias("unit"))))
-    j = with_conversion(j, dim, "unit", "to_unit", prefix="uc")
+    j = with_conversion(j, m.dim, "unit", "to_unit", prefix="uc")
     return j.select(
         "farm", "operation", "material", "amount", "unit", "to_unit",
         (F.col("amount") * F.col("uc_ratio")).alias("converted"),

@@ -10,6 +10,7 @@ from cropcost.config import output_path
 from cropcost.functions.text import is_readable, readable_double
 from cropcost.operators import edits, exports, regional
 from cropcost.operators import survey as survey_ops
+from cropcost.plans import vocabulary
 from cropcost.sources import ingest
 from cropcost.sources.tables import Tables
 
@@ -83,6 +84,7 @@ def crop_cost(spark: SparkSession, data_dir: str, keep_occupation_codes: bool =
         ingest.production_import(t.crop_budget_lines),
         ingest.regional_price_import(t.price_quotes),
         t.file_manifest,
+        vocabulary.dimension(t),
         keep_occupation_codes,
     )
 

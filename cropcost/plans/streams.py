@@ -18,7 +18,7 @@ def price_quote_stream_dedup(spark: SparkSession, data_dir: str, table_root: str
     root = table_root or output_path(spark, "quote_dedup", tag)
     merge.run_merge_stream(
         spark, table_path(data_dir, "price_quotes"), root,
-        checkpoint or streaming_checkpoint(spark, f"quote_dedup-{tag}"),
+        checkpoint or streaming_checkpoint(spark, f"quote_dedup-{dataset_tag(data_dir + root)}"),
         prepare=lambda s: s, partial=merge.quote_partial, reduce=merge.quote_reduce,
     )
     return merge.deduplicated_quotes(store.read_latest(spark, root))
@@ -32,7 +32,7 @@ def survey_stream_ingest(spark: SparkSession, data_dir: str, table_root: str | N
     root = table_root or output_path(spark, "survey_price_stream", tag)
     merge.run_merge_stream(
         spark, table_path(data_dir, "survey_records"), root,
-        checkpoint or streaming_checkpoint(spark, f"survey_price_stream-{tag}"),
+        checkpoint or streaming_checkpoint(spark, f"survey_price_stream-{dataset_tag(data_dir + root)}"),
         prepare=merge.survey_prepare, partial=merge.survey_partial, reduce=merge.survey_reduce,
     )
     return merge.survey_averages(store.read_latest(spark, root))

@@ -44,7 +44,7 @@ class Tables:
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in ALL_TABLES:
+        if name not in ALL_TABLES:
             raise AttributeError(name)
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.data_dir, name)

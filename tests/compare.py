@@ -9,6 +9,7 @@ import os
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from cropcost.sources.tables import ALL_TABLES
@@ -38,6 +39,10 @@ def duckdb_for(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if v is pd.NaT:
+        return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -46,10 +51,8 @@ def _norm(v, digits: int):
         return float(f"%.{digits}g" % v)
     if isinstance(v, decimal.Decimal):
         return _norm(float(v), digits)
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
+    if isinstance(v, (pd.Timestamp, dt.datetime, dt.date)):
         return pd.Timestamp(v).isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
@@ -82,6 +85,8 @@ def assert_same_rows(spark_df, duck_pdf: pd.DataFrame, digits: int = 8) -> int:
     assert list(spdf.columns) == list(duck_pdf.columns), (list(spdf.columns), list(duck_pdf.columns))
     a, _ = rows_of(spdf, digits)
     b, _ = rows_of(duck_pdf, digits)
+    if a != b and _close(a, b):
+        return sum(a.values())
     if a != b:
         only_a = list((a - b).items())[:5]
         only_b = list((b - a).items())[:5]
@@ -90,3 +95,26 @@ def assert_same_rows(spark_df, duck_pdf: pd.DataFrame, digits: int = 8) -> int:
             f"only in spark: {only_a}\nonly in duckdb: {only_b}"
         )
     return sum(a.values())
+
+
+def _coarse(row):
+    return tuple(float(f"%.4g" % v) if isinstance(v, float) else v for v in row)
+
+
+def _key(row):
+    return tuple((x is None, str(x)) for x in _coarse(row))
+
+
+def _values_close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_values_close(p, q) for p, q in zip(x, y))
+    return x == y
+
+
+def _close(a: Counter, b: Counter) -> bool:
+    """Rows equal up to a relative tolerance on floats (order-dependent sums)."""
+    ra = sorted(a.elements(), key=_key)
+    rb = sorted(b.elements(), key=_key)
+    return len(ra) == len(rb) and all(_values_close(x, y) for x, y in zip(ra, rb))
