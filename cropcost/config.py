@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_KEY = "cropcost.output.root"
@@ -49,7 +50,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     lost executor recomputes from the checkpoint, not from the first step.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persisting first lets the checkpoint write reuse the rows computed for
+    # the eager count instead of computing them a second time.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def streaming_checkpoint(spark: SparkSession, name: str) -> str:

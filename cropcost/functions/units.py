@@ -17,17 +17,10 @@ package units that farm budgets use.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    IntegerType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 # ----------------------------------------------------------------- constants
 # UCUM definitions, restated in base units (values from the UCUM standard).
@@ -196,120 +189,105 @@ UNIT_ALIASES = (
 _TOKEN = r"[./]?(\{[^}]*\}|[^./{}]+)"
 _TERM = r"^(.*?)([+-]?[0-9]+)?$"
 
-ATOM_SCHEMA = StructType(
-    [
-        StructField("atom", StringType(), False),
-        StructField("atom_factor", DoubleType(), True),
-        StructField("atom_dims", MapType(StringType(), IntegerType()), False),
-        StructField("metric", BooleanType(), False),
-    ]
-)
+# ----------------------------------------------------------------- lookups
+# The atom, prefix and alias tables are small constants, so they enter the
+# plan as map literals: a term resolves by a map lookup inside a projection,
+# with no join and no shuffle.
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-_CONSTANT_TABLES: dict[tuple[int, str], DataFrame] = {}
 
+def _sql_double(value) -> str:
+    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST({float(value)!r} AS DOUBLE)"
 
-def _constant(spark: SparkSession, name: str, build) -> DataFrame:
-    """A constant lookup table, created once per session (a local relation)."""
-    key = (id(spark), name)
-    if key not in _CONSTANT_TABLES:
-        _CONSTANT_TABLES[key] = build()
-    return _CONSTANT_TABLES[key]
 
+def _sql_dims(dims: dict[str, int]) -> str:
+    if not dims:
+        return "CAST(map() AS MAP<STRING, INT>)"
+    return "map(" + ", ".join(f"{_sql_text(k)}, {int(v)}" for k, v in dims.items()) + ")"
 
-def atom_table(spark: SparkSession) -> DataFrame:
-    rows = [(a, v, dims, metric) for a, (v, dims, metric) in ATOMS.items()]
-    return _constant(spark, "atoms", lambda: spark.createDataFrame(rows, ATOM_SCHEMA))
 
+@lru_cache(maxsize=None)
+def _atom_map_sql(metric_only: bool) -> str:
+    entries = [
+        f"{_sql_text(atom)}, named_struct('f', {_sql_double(factor)}, 'd', {_sql_dims(dims)})"
+        for atom, (factor, dims, metric) in ATOMS.items()
+        if metric or not metric_only
+    ]
+    return "map(" + ", ".join(entries) + ")"
 
-def prefix_table(spark: SparkSession) -> DataFrame:
-    return _constant(
-        spark, "prefixes", lambda: spark.createDataFrame(list(PREFIXES.items()), "prefix string, prefix_factor double")
-    )
 
+@lru_cache(maxsize=None)
+def _prefix_map_sql() -> str:
+    return "map(" + ", ".join(f"{_sql_text(p)}, {_sql_double(f)}" for p, f in PREFIXES.items()) + ")"
 
-def alias_table(spark: SparkSession, aliases=UNIT_ALIASES) -> DataFrame:
-    def build() -> DataFrame:
-        return spark.createDataFrame(list(aliases), "unit string, meant string, alias_factor double")
 
-    if aliases is UNIT_ALIASES:
-        return _constant(spark, "aliases", build)
-    return build()
+def _atom_map(metric_only: bool) -> Column:
+    return F.expr(_atom_map_sql(metric_only))
 
 
-# ----------------------------------------------------------------- parsing
+def _prefix_map() -> Column:
+    return F.expr(_prefix_map_sql())
 
-def _terms(units: DataFrame, text: str) -> DataFrame:
-    """Split each distinct ``text`` into signed terms and resolve their atoms.
 
-    Output: unit key columns, position, factor, atom, exponent, resolved, plus
-    the unit-level flags rebuilt (tokens spell the whole text) and parens.
-    """
-    spark = units.sparkSession
-    atoms = F.broadcast(atom_table(spark))
-    prefixes = F.broadcast(prefix_table(spark))
-    tokens = F.regexp_extract_all(F.col(text), F.lit(_TOKEN), 0)
-    parsed = units.withColumn("tokens", tokens).withColumn(
-        "rebuilt", F.array_join("tokens", "") == F.col(text)
-    ).withColumn("parens", F.col(text).rlike(r"[()]"))
-    exploded = parsed.select("*", F.posexplode("tokens").alias("position", "tok")).drop("tokens")
-    op = F.when(F.substring("tok", 1, 1).isin(".", "/"), F.substring("tok", 1, 1)).otherwise(F.lit(""))
-    term = F.when(op != "", F.expr("substring(tok, 2)")).otherwise(F.col("tok"))
-    sign = F.when(op == "/", F.lit(-1)).otherwise(F.lit(1))
-    exploded = exploded.withColumn("term", term).withColumn("sign", sign)
-    is_int = F.col("term").rlike(r"^[0-9]+$")
-    is_note = F.col("term").rlike(r"^\{[^}]*\}$")
-    body = F.regexp_extract("term", _TERM, 1)
-    exp_txt = F.regexp_extract("term", _TERM, 2)
-    exploded = exploded.withColumn("body", F.when(~is_int & ~is_note, body)).withColumn(
-        "exp", F.when(exp_txt == "", F.lit(1)).otherwise(exp_txt.try_cast("int"))
-    ).withColumn("kind", F.when(is_int, "int").when(is_note, "note").otherwise("atom"))
-
-    a0 = atoms.select(F.col("atom").alias("a0"), F.col("atom_factor").alias("f0"), F.col("atom_dims").alias("d0"))
-    p1 = prefixes.select(F.col("prefix").alias("p1"), F.col("prefix_factor").alias("pf1"))
-    a1 = atoms.where("metric").select(F.col("atom").alias("a1"), F.col("atom_factor").alias("f1"), F.col("atom_dims").alias("d1"))
-    p2 = prefixes.select(F.col("prefix").alias("p2"), F.col("prefix_factor").alias("pf2"))
-    a2 = atoms.where("metric").select(F.col("atom").alias("a2"), F.col("atom_factor").alias("f2"), F.col("atom_dims").alias("d2"))
-    b = F.col("body")
-    j = (
-        exploded.join(a0, b == F.col("a0"), "left")
-        .join(p1, F.substring(b, 1, 1) == F.col("p1"), "left")
-        .join(a1, F.expr("substring(body, 2)") == F.col("a1"), "left")
-        .join(p2, F.substring(b, 1, 2) == F.col("p2"), "left")
-        .join(a2, F.expr("substring(body, 3)") == F.col("a2"), "left")
-    )
-    use1 = F.col("a0").isNull() & F.col("p1").isNotNull() & F.col("a1").isNotNull()
-    use2 = F.col("a0").isNull() & ~use1 & F.col("p2").isNotNull() & F.col("a2").isNotNull()
-    atom = F.when(F.col("a0").isNotNull(), F.col("a0")).when(use1, F.col("a1")).when(use2, F.col("a2"))
-    prefix_f = F.when(use1, F.col("pf1")).when(use2, F.col("pf2")).otherwise(F.lit(1.0))
-    atom_f = F.when(F.col("a0").isNotNull(), F.col("f0")).when(use1, F.col("f1")).when(use2, F.col("f2"))
-    dims = F.when(F.col("a0").isNotNull(), F.col("d0")).when(use1, F.col("d1")).when(use2, F.col("d2"))
-    kind = F.col("kind")
-    factor = (
-        F.when(kind == "int", F.col("term").try_cast("double"))
-        .when(kind == "note", F.lit(1.0))
-        .otherwise(prefix_f)
-    )
-    exponent = F.when(kind == "atom", F.col("exp") * F.col("sign")).otherwise(F.col("sign"))
-    resolved = (kind != "atom") | (atom.isNotNull() & F.col("exp").isNotNull())
-    return j.select(
-        *[c for c in units.columns],
-        "rebuilt",
-        "parens",
-        "position",
-        factor.alias("factor"),
-        atom.alias("atom"),
-        exponent.cast("int").alias("exponent"),
-        atom_f.alias("atom_factor"),
-        dims.alias("atom_dims"),
-        resolved.alias("resolved"),
-    )
+def _alias_map(aliases) -> Column:
+    if not aliases:
+        return F.expr("CAST(map() AS MAP<STRING, STRUCT<meant: STRING, f: DOUBLE>>)")
+    entries = [
+        f"{_sql_text(u)}, named_struct('meant', {_sql_text(m)}, 'f', {_sql_double(f)})" for u, m, f in aliases
+    ]
+    return F.expr("map(" + ", ".join(entries) + ")")
+
 
+# ----------------------------------------------------------------- parsing
 
-def _status(parens: Column, rebuilt: Column, all_resolved: Column) -> Column:
+def parse_terms(text: Column) -> Column:
+    """The terms of a unit string, as an array of structs in written order:
+    factor, atom, exponent, atom_factor, atom_dims, resolved."""
+    atoms, metric_atoms, prefixes = _atom_map(False), _atom_map(True), _prefix_map()
+
+    def term_of(tok: Column) -> Column:
+        op = F.when(F.substring(tok, 1, 1).isin(".", "/"), F.substring(tok, 1, 1)).otherwise(F.lit(""))
+        term = F.when(op != "", F.substring(tok, 2, 1 << 30)).otherwise(tok)
+        sign = F.when(op == "/", F.lit(-1)).otherwise(F.lit(1))
+        is_int = term.rlike(r"^[0-9]+$")
+        is_note = term.rlike(r"^\{[^}]*\}$")
+        body = F.regexp_extract(term, _TERM, 1)
+        exp_txt = F.regexp_extract(term, _TERM, 2)
+        exp = F.when(exp_txt == "", F.lit(1)).otherwise(exp_txt.try_cast("int"))
+        exact = F.try_element_at(atoms, body)
+        p1, a1 = F.try_element_at(prefixes, F.substring(body, 1, 1)), F.try_element_at(metric_atoms, F.substring(body, 2, 1 << 30))
+        p2, a2 = F.try_element_at(prefixes, F.substring(body, 1, 2)), F.try_element_at(metric_atoms, F.substring(body, 3, 1 << 30))
+        use1 = exact.isNull() & p1.isNotNull() & a1.isNotNull()
+        use2 = exact.isNull() & ~use1 & p2.isNotNull() & a2.isNotNull()
+        found = F.when(exact.isNotNull(), exact).when(use1, a1).when(use2, a2)
+        atom = (
+            F.when(exact.isNotNull(), body)
+            .when(use1, F.substring(body, 2, 1 << 30))
+            .when(use2, F.substring(body, 3, 1 << 30))
+        )
+        prefix_f = F.when(use1, p1).when(use2, p2).otherwise(F.lit(1.0))
+        kind_atom = ~is_int & ~is_note
+        return F.struct(
+            tok.alias("token"),
+            F.when(is_int, term.try_cast("double")).when(is_note, F.lit(1.0)).otherwise(prefix_f).alias("factor"),
+            F.when(kind_atom, atom).alias("atom"),
+            F.when(kind_atom, exp * sign).otherwise(sign).cast("int").alias("exponent"),
+            F.when(kind_atom, found["f"]).alias("atom_factor"),
+            F.when(kind_atom, found["d"]).alias("atom_dims"),
+            (~kind_atom | (found.isNotNull() & exp.isNotNull())).alias("resolved"),
+        )
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.transform(tokens, term_of)
+
+
+def unit_status(text: Column, terms: Column) -> Column:
+    rebuilt = F.array_join(F.transform(terms, lambda t: t["token"]), "") == text
     return (
-        F.when(parens, F.lit("unsupported"))
-        .when(rebuilt & all_resolved, F.lit("ok"))
+        F.when(text.rlike(r"[()]"), F.lit("unsupported"))
+        .when(rebuilt & F.forall(terms, lambda t: t["resolved"]), F.lit("ok"))
         .otherwise(F.lit("unknown"))
     )
 
@@ -321,30 +299,51 @@ def unit_terms(units: DataFrame) -> DataFrame:
     or not 'ok' gives a single row (0, 1.0, null, 0).
     """
     distinct = units.select("unit").where(F.col("unit").isNotNull()).distinct()
-    nonempty = distinct.where(F.col("unit") != "")
-    terms = _terms(nonempty, "unit")
-    status = terms.groupBy("unit").agg(
-        _status(F.bool_or("parens"), F.bool_and("rebuilt"), F.bool_and("resolved")).alias("status")
+    parsed = distinct.select("unit", parse_terms(F.col("unit")).alias("terms"))
+    parsed = parsed.select("unit", "terms", unit_status(F.col("unit"), F.col("terms")).alias("status"))
+    single = F.array(
+        F.struct(
+            F.lit(1.0).alias("factor"), F.lit(None).cast("string").alias("atom"), F.lit(0).alias("exponent")
+        )
     )
-    with_status = terms.join(status, "unit")
-    ok = with_status.where(F.col("status") == "ok").select(
-        "unit", F.col("position").cast("int"), "factor", "atom", "exponent", "status"
+    listed = F.transform("terms", lambda t: F.struct(t["factor"].alias("factor"), t["atom"].alias("atom"), t["exponent"].alias("exponent")))
+    rows = F.when((F.col("status") == "ok") & (F.col("unit") != ""), listed).otherwise(single)
+    return parsed.select("unit", "status", F.posexplode(rows).alias("position", "t")).select(
+        "unit", F.col("position").cast("int"), "t.factor", "t.atom", "t.exponent", "status"
     )
-    # Units whose tokens are empty never reach the terms; '' is such a unit.
-    single = distinct.join(status.where(F.col("status") == "ok"), "unit", "left_anti").join(
-        status, "unit", "left"
-    ).select(
-        "unit",
-        F.lit(0).alias("position"),
-        F.lit(1.0).alias("factor"),
-        F.lit(None).cast("string").alias("atom"),
-        F.lit(0).alias("exponent"),
-        F.coalesce(
-            F.col("status"),
-            F.when(F.col("unit") == "", F.lit("ok")).otherwise(F.lit("unknown")),
-        ).alias("status"),
+
+
+def canonical(text: Column, terms: Column, alias_factor: Column) -> Column:
+    """struct(factor, dims, status, dims_key) of a unit string (aliases
+    already applied) from its parsed ``terms`` column."""
+    status = unit_status(text, terms)
+    factor = alias_factor * F.aggregate(
+        terms,
+        F.lit(1.0),
+        lambda acc, t: acc * F.pow(t["factor"] * F.coalesce(t["atom_factor"], F.lit(1.0)), t["exponent"]),
+    )
+    empty = F.create_map().cast("map<string,int>")
+    dims = F.aggregate(
+        terms,
+        empty,
+        lambda acc, t: F.map_zip_with(
+            acc,
+            F.transform_values(F.coalesce(t["atom_dims"], empty), lambda k, v: v * t["exponent"]),
+            lambda k, a, b: (F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))).cast("int"),
+        ),
+    )
+    dims = F.map_filter(dims, lambda k, v: v != 0)
+    ok = status == "ok"
+    key = F.array_join(
+        F.transform(F.array_sort(F.map_entries(dims)), lambda e: F.concat(e["key"], F.lit(":"), e["value"].cast("string"))),
+        ",",
+    )
+    return F.struct(
+        F.when(ok, factor).alias("factor"),
+        F.when(ok, dims).alias("dims"),
+        status.alias("status"),
+        F.when(ok, key).alias("dims_key"),
     )
-    return ok.unionByName(single)
 
 
 def unit_dimension(units: DataFrame, aliases=UNIT_ALIASES) -> DataFrame:
@@ -352,54 +351,20 @@ def unit_dimension(units: DataFrame, aliases=UNIT_ALIASES) -> DataFrame:
 
     Output: unit, factor, dims (map of base unit to exponent, zeros removed),
     status, and dims_key (the dims as sorted text, for comparisons and joins).
-    Aliases are applied to the whole string first.
+    Aliases are applied to the whole string first. One projection over the
+    distinct vocabulary: no join and no shuffle beyond the distinct.
     """
-    spark = units.sparkSession
     distinct = units.select("unit").where(F.col("unit").isNotNull()).distinct()
-    meant = distinct.join(F.broadcast(alias_table(spark, aliases)), "unit", "left").select(
-        "unit",
-        F.coalesce("meant", "unit").alias("text"),
-        F.coalesce("alias_factor", F.lit(1.0)).alias("alias_factor"),
-    )
-    nonempty = meant.where(F.col("text") != "")
-    terms = _terms(nonempty, "text")
-    contrib = F.pow(F.col("factor") * F.col("atom_factor"), F.col("exponent"))
-    contrib = F.when(F.col("atom").isNull(), F.pow(F.col("factor"), F.col("exponent"))).otherwise(contrib)
-    per_unit = terms.groupBy("unit", "alias_factor").agg(
-        _status(F.bool_or("parens"), F.bool_and("rebuilt"), F.bool_and("resolved")).alias("status"),
-        F.array_sort(F.collect_list(F.struct("position", contrib.alias("c")))).alias("cs"),
-    ).select(
-        "unit",
-        "status",
-        (
-            F.col("alias_factor")
-            * F.aggregate("cs", F.lit(1.0), lambda acc, x: acc * x["c"])
-        ).alias("factor"),
-    )
-    dims = (
-        terms.where(F.col("atom_dims").isNotNull())
-        .select("unit", F.explode("atom_dims").alias("base", "e"), "exponent")
-        .groupBy("unit", "base")
-        .agg(F.sum(F.col("e") * F.col("exponent")).cast("int").alias("e"))
-        .where(F.col("e") != 0)
-        .groupBy("unit")
-        .agg(F.array_sort(F.collect_list(F.struct("base", "e"))).alias("entries"))
-    )
-    empty = meant.where(F.col("text") == "").select(
-        "unit", F.lit("ok").alias("status"), F.col("alias_factor").alias("factor")
-    )
-    out = per_unit.unionByName(empty).join(dims, "unit", "left")
-    entries = F.coalesce(F.col("entries"), F.array().cast("array<struct<base:string,e:int>>"))
-    ok = F.col("status") == "ok"
-    return out.select(
+    alias = F.try_element_at(_alias_map(aliases), F.col("unit"))
+    meant = distinct.select(
         "unit",
-        F.when(ok, F.col("factor")).alias("factor"),
-        F.when(ok, F.map_from_entries(entries)).alias("dims"),
-        "status",
-        F.when(
-            ok, F.array_join(F.transform(entries, lambda x: F.concat(x["base"], F.lit(":"), x["e"].cast("string"))), ",")
-        ).alias("dims_key"),
+        F.coalesce(alias["meant"], F.col("unit")).alias("text"),
+        F.coalesce(alias["f"], F.lit(1.0)).alias("alias_factor"),
     )
+    # Parsed once into a column; status, factor and dims read that column.
+    parsed = meant.withColumn("terms", parse_terms(F.col("text")))
+    c = canonical(F.col("text"), F.col("terms"), F.col("alias_factor"))
+    return parsed.select("unit", c.alias("c")).select("unit", "c.factor", "c.dims", "c.status", "c.dims_key")
 
 
 def units_of(*frames: DataFrame) -> DataFrame:

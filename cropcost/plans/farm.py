@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropcost.config import output_path
+from cropcost.config import cut_lineage, output_path
 from cropcost.functions.text import farm_of_file, first_segment, null_safe_key
 from cropcost.functions.units import unit_terms, with_conversion
 from cropcost.operators import bom, costing, farm, geography, pricing
@@ -36,7 +36,7 @@ class FarmModel:
             geography.padded_state_fips(F.col("state_fips")).alias("state_fips"), "state_abbr"
         ).groupBy("state_fips").agg(F.min("state_abbr").alias("state_abbr"))
         placed = listed.withColumn("fips", fips).withColumn("state_fips", geography.state_of_fips(F.col("fips")))
-        return (
+        return cut_lineage(
             placed.join(F.broadcast(states), "state_fips", "left")
             .join(farm.budget_years(self.t.schedule_entries), "farm", "left")
             .withColumn("commodity_key", F.upper(F.trim("commodity")))
@@ -65,11 +65,15 @@ class FarmModel:
 
     @cached_property
     def exploded(self) -> DataFrame:
-        return bom.explode_requirements(self.lines, self.paths, self.dim)
+        # Read by the price demand, the price choice and the costing: written
+        # once so that each reads the exploded lines instead of recomputing them.
+        return cut_lineage(bom.explode_requirements(self.lines, self.paths, self.dim))
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return pricing.resolve_prices(self.exploded.select("farm", "material"), self.farms, self.quotes)
+        return cut_lineage(
+            pricing.resolve_prices(self.exploded.select("farm", "material"), self.farms, self.quotes)
+        )
 
     @cached_property
     def priced(self) -> DataFrame:
