@@ -34,10 +34,6 @@ def _label() -> Column:
     return commodity_label(F.col("commodity_desc"), F.col("class_desc"), F.col("util_practice_desc"))
 
 
-def _mean(cond: Column, value: Column) -> Column:
-    return F.avg(F.when(cond, value))
-
-
 # ---------------------------------------------------------------- prices
 
 def commodity_prices(raw: DataFrame) -> DataFrame:
@@ -156,33 +152,62 @@ def annual_base(raw: DataFrame) -> DataFrame:
     )
 
 
-def harvest_summary(raw: DataFrame) -> DataFrame:
+CUBE_KEYS = (
+    "commodity",
+    "statisticcat_desc",
+    "agg_level_desc",
+    "prodn_practice_desc",
+    "state_fips_code",
+    "county_code",
+    "asd_code",
+    "unit_desc",
+    "year",
+)
+
+
+def annual_cube(raw: DataFrame) -> DataFrame:
+    """Sum and count of readable annual values per label, statistic, level,
+    practice, place, unit and year.
+
+    Means at any coarser grain are sums of ``s`` over sums of ``n``, so the
+    yield, harvest and fallback tables all read this one reduced table; its
+    size is bounded by the survey's dimensions, not by its row count.
+    """
+    return annual_base(raw).groupBy(*CUBE_KEYS).agg(F.sum("v").alias("s"), F.count("v").alias("n"))
+
+
+def _cube_mean(cond: Column | None = None) -> Column:
+    if cond is None:
+        return F.try_divide(F.sum("s"), F.sum("n"))
+    return F.try_divide(F.sum(F.when(cond, F.col("s"))), F.sum(F.when(cond, F.col("n"))))
+
+
+def harvest_summary(cube: DataFrame) -> DataFrame:
     """Irrigated acres, total acres and production per commodity, location
     and year, at state and county level."""
-    base = annual_base(raw)
     level = F.col("agg_level_desc")
-    located = base.where(level.isin("STATE", "COUNTY")).withColumn(
+    located = cube.where(level.isin("STATE", "COUNTY")).withColumn(
         "location",
         F.when(level == "STATE", F.col("state_fips_code")).otherwise(
             F.concat(F.col("state_fips_code"), F.col("county_code"))
         ),
     )
-    stat, practice, v = F.col("statisticcat_desc"), F.col("prodn_practice_desc"), F.col("v")
+    stat, practice = F.col("statisticcat_desc"), F.col("prodn_practice_desc")
     area = stat == "AREA HARVESTED"
     production = (stat == "PRODUCTION") & (practice == ALL_PRACTICES) & (F.col("unit_desc") != "$")
     # Per unit first, so that production is averaged within the smallest unit.
     per_unit = located.where(area | production).groupBy("commodity", "location", "year", "unit_desc").agg(
-        F.sum(F.when(area & (practice == "IRRIGATED"), v)).alias("irr_sum"),
-        F.count(F.when(area & (practice == "IRRIGATED"), v)).alias("irr_n"),
-        F.sum(F.when(area & (practice == ALL_PRACTICES), v)).alias("tot_sum"),
-        F.count(F.when(area & (practice == ALL_PRACTICES), v)).alias("tot_n"),
-        F.avg(F.when(production, v)).alias("prod_mean"),
-        F.count(F.when(production, v)).alias("prod_n"),
-    )
-    has_prod = F.col("prod_n") > 0
+        F.sum(F.when(area & (practice == "IRRIGATED"), F.col("s"))).alias("irr_s"),
+        F.sum(F.when(area & (practice == "IRRIGATED"), F.col("n"))).alias("irr_n"),
+        F.sum(F.when(area & (practice == ALL_PRACTICES), F.col("s"))).alias("tot_s"),
+        F.sum(F.when(area & (practice == ALL_PRACTICES), F.col("n"))).alias("tot_n"),
+        _cube_mean(production).alias("prod_mean"),
+        F.sum(F.when(production, F.col("n"))).alias("prod_n"),
+    )
+    has_prod = F.coalesce(F.col("prod_n"), F.lit(0)) > 0
     out = per_unit.groupBy("commodity", "location", "year").agg(
-        (F.sum("irr_sum") / F.sum("irr_n")).alias("irrigated_acres"),
-        (F.sum("tot_sum") / F.sum("tot_n")).alias("total_acres"),
+        F.try_divide(F.sum("irr_s"), F.sum("irr_n")).alias("irrigated_acres"),
+        F.try_divide(F.sum("tot_s"), F.sum("tot_n")).alias("total_acres"),
         F.min_by(F.col("prod_mean"), F.when(has_prod, F.col("unit_desc"))).alias("total_production"),
         F.min(F.when(has_prod, F.col("unit_desc"))).alias("unit"),
     )
@@ -203,64 +228,61 @@ def harvest_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def _practice_means(practice: Column, v: Column) -> list[Column]:
+def _practice_means(practice: Column) -> list[Column]:
     return [
-        _mean(practice.isin(*IRRIGATED), v).alias("irrigated"),
-        _mean(practice.isin(*PARTLY_IRRIGATED), v).alias("partial"),
-        _mean(practice.isin(*NOT_IRRIGATED), v).alias("none"),
-        _mean(practice == ALL_PRACTICES, v).alias("unspecified"),
+        _cube_mean(practice.isin(*IRRIGATED)).alias("irrigated"),
+        _cube_mean(practice.isin(*PARTLY_IRRIGATED)).alias("partial"),
+        _cube_mean(practice.isin(*NOT_IRRIGATED)).alias("none"),
+        _cube_mean(practice == ALL_PRACTICES).alias("unspecified"),
     ]
 
 
 _PRACTICES = IRRIGATED + PARTLY_IRRIGATED + NOT_IRRIGATED + (ALL_PRACTICES,)
 
 
-def yield_by_irrigation(raw: DataFrame) -> DataFrame:
+def yield_by_irrigation(cube: DataFrame) -> DataFrame:
     """State yields with one column per irrigation practice."""
-    base = annual_base(raw)
-    rows = base.where(
+    rows = cube.where(
         (F.col("statisticcat_desc") == "YIELD")
         & (F.col("agg_level_desc") == "STATE")
         & F.col("prodn_practice_desc").isin(*_PRACTICES)
     )
     return rows.groupBy(
         "commodity", F.col("state_fips_code").alias("location"), "year", F.col("unit_desc").alias("unit")
-    ).agg(*_practice_means(F.col("prodn_practice_desc"), F.col("v")))
+    ).agg(*_practice_means(F.col("prodn_practice_desc")))
 
 
-def county_yield_fallback(raw: DataFrame) -> DataFrame:
+def county_yield_fallback(cube: DataFrame) -> DataFrame:
     """A yield per surveyed county and commodity: the county's own mean, else
     its agricultural district's, else its state's; state practice yields beside."""
-    base = annual_base(raw)
-    level, practice, v = F.col("agg_level_desc"), F.col("prodn_practice_desc"), F.col("v")
+    level, practice = F.col("agg_level_desc"), F.col("prodn_practice_desc")
     fips = F.concat(F.col("state_fips_code"), F.col("county_code"))
-
     adc = F.concat(F.col("state_fips_code"), F.lit("ag"), F.col("asd_code"))
     counties = (
-        base.where(level == "COUNTY")
+        cube.where(level == "COUNTY")
         .groupBy("commodity", fips.alias("fips"))
         .agg(F.min("state_fips_code").alias("state"), F.min(adc).alias("adc"))
     )
-    yields = base.where((F.col("statisticcat_desc") == "YIELD") & practice.isin(*_PRACTICES))
+    yields = cube.where((F.col("statisticcat_desc") == "YIELD") & practice.isin(*_PRACTICES))
     all_p = practice == ALL_PRACTICES
     county_y = (
         yields.where((level == "COUNTY") & all_p)
         .groupBy("commodity", F.col("unit_desc").alias("unit"), fips.alias("fips"))
-        .agg(F.avg("v").alias("county_yield"))
+        .agg(_cube_mean().alias("county_yield"))
     )
     district_y = (
         yields.where((level == "AGRICULTURAL DISTRICT") & all_p)
         .groupBy("commodity", F.col("unit_desc").alias("unit"), adc.alias("adc"))
-        .agg(F.avg("v").alias("ad_yield"))
+        .agg(_cube_mean().alias("ad_yield"))
     )
     state_y = (
         yields.where(level == "STATE")
         .groupBy("commodity", F.col("unit_desc").alias("unit"), F.col("state_fips_code").alias("state"))
         .agg(
-            _mean(all_p, v).alias("st_yield"),
-            _mean(practice.isin(*IRRIGATED), v).alias("st_irrigated"),
-            _mean(practice.isin(*PARTLY_IRRIGATED), v).alias("st_partial"),
-            _mean(practice.isin(*NOT_IRRIGATED), v).alias("st_none"),
+            _cube_mean(all_p).alias("st_yield"),
+            _cube_mean(practice.isin(*IRRIGATED)).alias("st_irrigated"),
+            _cube_mean(practice.isin(*PARTLY_IRRIGATED)).alias("st_partial"),
+            _cube_mean(practice.isin(*NOT_IRRIGATED)).alias("st_none"),
         )
     )
     # Every (county, unit) that can hold a yield at some level.
@@ -298,21 +320,20 @@ def county_yield_fallback(raw: DataFrame) -> DataFrame:
     )
 
 
-def irrigation_yield_split(raw: DataFrame, fallback: DataFrame) -> DataFrame:
+def irrigation_yield_split(cube: DataFrame, fallback: DataFrame) -> DataFrame:
     """Irrigated and dry-land county yields; a missing dry-land yield is the
     irrigated one times the state's ratio of dry-land to irrigated yield."""
-    base = annual_base(raw)
     practice = F.col("prodn_practice_desc")
     county = (
-        base.where((F.col("statisticcat_desc") == "YIELD") & (F.col("agg_level_desc") == "COUNTY"))
+        cube.where((F.col("statisticcat_desc") == "YIELD") & (F.col("agg_level_desc") == "COUNTY"))
         .groupBy(
             "commodity",
             F.col("unit_desc").alias("unit"),
             F.concat(F.col("state_fips_code"), F.col("county_code")).alias("fips"),
         )
         .agg(
-            _mean(practice.isin(*IRRIGATED), F.col("v")).alias("irrigated_yield"),
-            _mean(practice.isin(*NOT_IRRIGATED), F.col("v")).alias("county_dryland"),
+            _cube_mean(practice.isin(*IRRIGATED)).alias("irrigated_yield"),
+            _cube_mean(practice.isin(*NOT_IRRIGATED)).alias("county_dryland"),
         )
     )
     ratio = F.when(

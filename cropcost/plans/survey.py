@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropcost.config import output_path
+from cropcost.config import cut_lineage, output_path
 from cropcost.operators import survey as ops
 from cropcost.sources.tables import read_table
 
@@ -14,6 +14,12 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "survey_records")
 
 
+def _shared_cube(raw: DataFrame) -> DataFrame:
+    """The annual cube, checkpointed for jobs whose branches all read it, so
+    the extract is scanned once per job instead of once per branch."""
+    return cut_lineage(ops.annual_cube(raw))
+
+
 def survey_commodity_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """State annual prices received, labelled with class and use, in cents."""
     return ops.commodity_prices(_raw(spark, data_dir))
@@ -39,17 +45,17 @@ def survey_county_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Irrigated acres, acres harvested and production per commodity, place and year."""
-    return ops.harvest_summary(_raw(spark, data_dir))
+    return ops.harvest_summary(ops.annual_cube(_raw(spark, data_dir)))
 
 
 def yield_by_irrigation(spark: SparkSession, data_dir: str) -> DataFrame:
     """State yields pivoted by irrigation practice."""
-    return ops.yield_by_irrigation(_raw(spark, data_dir))
+    return ops.yield_by_irrigation(ops.annual_cube(_raw(spark, data_dir)))
 
 
 def county_yield_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """County yields falling back to district and state."""
-    return ops.county_yield_fallback(_raw(spark, data_dir))
+    return ops.county_yield_fallback(_shared_cube(_raw(spark, data_dir)))
 
 
 def commodity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +71,13 @@ def irrigated_commodities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commodity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """State yields averaged under every ancestor of their label."""
-    return ops.commodity_rollup(ops.yield_by_irrigation(_raw(spark, data_dir)))
+    return ops.commodity_rollup(ops.yield_by_irrigation(ops.annual_cube(_raw(spark, data_dir))))
 
 
 def county_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's state price per unit of its yield, with parent fallback."""
     raw = _raw(spark, data_dir)
-    fallback = ops.county_yield_fallback(raw)
+    fallback = cut_lineage(ops.county_yield_fallback(_shared_cube(raw)))
     averages = ops.price_averages(ops.commodity_prices(raw))
     return ops.county_price(fallback, averages)
 
@@ -79,15 +85,15 @@ def county_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross revenue per acre per county and commodity."""
     raw = _raw(spark, data_dir)
-    fallback = ops.county_yield_fallback(raw)
+    fallback = cut_lineage(ops.county_yield_fallback(_shared_cube(raw)))
     averages = ops.price_averages(ops.commodity_prices(raw))
     return ops.county_revenue(fallback, ops.county_price(fallback, averages))
 
 
 def irrigation_yield_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Irrigated and dry-land county yields, dry-land filled by the state ratio."""
-    raw = _raw(spark, data_dir)
-    return ops.irrigation_yield_split(raw, ops.county_yield_fallback(raw))
+    cube = _shared_cube(_raw(spark, data_dir))
+    return ops.irrigation_yield_split(cube, ops.county_yield_fallback(cube))
 
 
 def commodity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +103,7 @@ def commodity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     label list is the bounded commodity vocabulary, gathered first so that
     the pivot has an explicit column list.
     """
-    fallback = ops.county_yield_fallback(_raw(spark, data_dir))
+    fallback = cut_lineage(ops.county_yield_fallback(_shared_cube(_raw(spark, data_dir))))
     long = fallback.select(
         "fips", F.concat_ws(" | ", "commodity", "unit").alias("label"), F.col("yield")
     )
@@ -119,10 +125,11 @@ def build_survey_summary(spark: SparkSession, raw: DataFrame, out_dir: str) -> D
     """Write the six survey summary tables under ``out_dir``, replacing any
     earlier version, and return their row counts."""
     prices = ops.commodity_prices(raw)
+    cube = _shared_cube(raw)
     frames = {
-        "harvest_summary": ops.harvest_summary(raw),
-        "yield_by_irrigation": ops.yield_by_irrigation(raw),
-        "county_yield_fallback": ops.county_yield_fallback(raw),
+        "harvest_summary": ops.harvest_summary(cube),
+        "yield_by_irrigation": ops.yield_by_irrigation(cube),
+        "county_yield_fallback": ops.county_yield_fallback(cube),
         "survey_commodity_prices": prices,
         "survey_price_averages": ops.price_averages(prices),
         "commodity_coverage": ops.commodity_coverage(raw, prices),
