@@ -108,3 +108,16 @@ def fuel_price_series(profiles: DataFrame) -> DataFrame:
         "year",
         *[F.last(c, ignorenulls=True).over(w).alias(c) for c in ("onroad", "excise", "offroad")],
     )
+
+
+def irrigation_depth(series: DataFrame, dim: DataFrame, column: str = "irrigation",
+                     from_unit: str = "cm", to_unit: str = "[ft_i]") -> DataFrame:
+    """Restate an irrigation depth column from centimetres to feet (or any
+    pair of conformant units) through the unit dimension ``dim``."""
+    from cropcost.functions.units import with_conversion
+
+    j = series.withColumn("_from", F.lit(from_unit)).withColumn("_to", F.lit(to_unit))
+    j = with_conversion(j, dim, "_from", "_to", prefix="depth")
+    return j.withColumn(column, F.col(column) * F.col("depth_ratio")).drop(
+        "_from", "_to", "depth_ratio", "depth_status"
+    )
