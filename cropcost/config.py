@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_KEY = "cropcost.output.root"
@@ -44,19 +43,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and return it.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and
+    return a scan of it.
 
-    Used by iterative graph walks so that each step's plan stays short and a
-    lost executor recomputes from the checkpoint, not from the first step.
+    Used for intermediates that several branches read and for the levels of
+    graph walks: one job writes the rows, later plans start from the written
+    files (with column pruning and filter pushdown), and a lost executor
+    recomputes nothing before that point.
     """
-    checkpoint_dir(df.sparkSession)
-    # Persisting first lets the checkpoint write reuse the rows computed for
-    # the eager count instead of computing them a second time.
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/cropcost-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def streaming_checkpoint(spark: SparkSession, name: str) -> str:

@@ -292,6 +292,23 @@ def unit_status(text: Column, terms: Column) -> Column:
     )
 
 
+@lru_cache(maxsize=None)
+def _parsed(column: str) -> Column:
+    """parse_terms of a named column, built once per process: the expression
+    only depends on the column name, and building it is the costly part."""
+    return parse_terms(F.col(column))
+
+
+@lru_cache(maxsize=None)
+def _status_of(text: str, terms: str) -> Column:
+    return unit_status(F.col(text), F.col(terms))
+
+
+@lru_cache(maxsize=None)
+def _canonical_of(text: str, terms: str, alias_factor: str) -> Column:
+    return canonical(F.col(text), F.col(terms), F.col(alias_factor))
+
+
 def unit_terms(units: DataFrame) -> DataFrame:
     """Terms of each distinct non-null unit string, as written (no aliases).
 
@@ -299,8 +316,8 @@ def unit_terms(units: DataFrame) -> DataFrame:
     or not 'ok' gives a single row (0, 1.0, null, 0).
     """
     distinct = units.select("unit").where(F.col("unit").isNotNull()).distinct()
-    parsed = distinct.select("unit", parse_terms(F.col("unit")).alias("terms"))
-    parsed = parsed.select("unit", "terms", unit_status(F.col("unit"), F.col("terms")).alias("status"))
+    parsed = distinct.select("unit", _parsed("unit").alias("terms"))
+    parsed = parsed.select("unit", "terms", _status_of("unit", "terms").alias("status"))
     single = F.array(
         F.struct(
             F.lit(1.0).alias("factor"), F.lit(None).cast("string").alias("atom"), F.lit(0).alias("exponent")
@@ -362,8 +379,8 @@ def unit_dimension(units: DataFrame, aliases=UNIT_ALIASES) -> DataFrame:
         F.coalesce(alias["f"], F.lit(1.0)).alias("alias_factor"),
     )
     # Parsed once into a column; status, factor and dims read that column.
-    parsed = meant.withColumn("terms", parse_terms(F.col("text")))
-    c = canonical(F.col("text"), F.col("terms"), F.col("alias_factor"))
+    parsed = meant.withColumn("terms", _parsed("text"))
+    c = _canonical_of("text", "terms", "alias_factor")
     return parsed.select("unit", c.alias("c")).select("unit", "c.factor", "c.dims", "c.status", "c.dims_key")
 
 
@@ -384,7 +401,10 @@ def with_conversion(df: DataFrame, dim: DataFrame, src: str, dst: str, prefix: s
     ``{prefix}_status``: 'ok', 'null_unit', 'unknown' or 'nonconformant'.
     Identical strings convert with ratio 1.
     """
-    d = F.broadcast(dim.select("unit", "factor", "status", "dims_key"))
+    # No broadcast hint: the vocabulary is small in practice but not bounded,
+    # so the planner's size checks (file size, then the runtime size under
+    # adaptive execution) choose between broadcasting and a shuffle join.
+    d = dim.select("unit", "factor", "status", "dims_key")
     a = d.select(
         F.col("unit").alias(f"{prefix}_a_unit"),
         F.col("factor").alias(f"{prefix}_a_f"),

@@ -81,9 +81,9 @@ def requirement_paths(edges: DataFrame, dim: DataFrame, max_depth: int = MAX_DEP
             (F.col("mult") * F.col("e_amount") * F.col("step_ratio")).alias("mult"),
             F.col("e_child_unit").alias("unit"),
         )
-        level = cut_lineage(level)
         if level.isEmpty():
             break
+        level = cut_lineage(level)
         levels.append(level)
     out = levels[0]
     for lv in levels[1:]:
@@ -176,9 +176,9 @@ def requirement_cycles(requirements: DataFrame) -> DataFrame:
             & (step["node"] == reached["node"]),
             "left_anti",
         )
-        new = cut_lineage(new)
         if new.isEmpty():
             break
+        new = cut_lineage(new)
         reached = cut_lineage(reached.unionByName(new))
         frontier = new.where(F.col("node") != F.col("start"))
     return (
@@ -197,9 +197,10 @@ def reachable_materials(requirements: DataFrame, roots: DataFrame) -> DataFrame:
     e = edges.select(F.col("material").alias("e_m"), F.col("requires").alias("e_r"))
     while True:
         step = frontier.join(e, frontier["dst"] == F.col("e_m")).select("src", F.col("e_r").alias("dst")).distinct()
-        new = cut_lineage(step.join(closure, ["src", "dst"], "left_anti"))
+        new = step.join(closure, ["src", "dst"], "left_anti")
         if new.isEmpty():
             break
+        new = cut_lineage(new)
         closure = cut_lineage(closure.unionByName(new))
         frontier = new
     rooted = roots.select("key", F.col("material").alias("src")).distinct()

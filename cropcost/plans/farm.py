@@ -36,7 +36,7 @@ class FarmModel:
             geography.padded_state_fips(F.col("state_fips")).alias("state_fips"), "state_abbr"
         ).groupBy("state_fips").agg(F.min("state_abbr").alias("state_abbr"))
         placed = listed.withColumn("fips", fips).withColumn("state_fips", geography.state_of_fips(F.col("fips")))
-        return cut_lineage(
+        return (
             placed.join(F.broadcast(states), "state_fips", "left")
             .join(farm.budget_years(self.t.schedule_entries), "farm", "left")
             .withColumn("commodity_key", F.upper(F.trim("commodity")))
@@ -71,9 +71,7 @@ class FarmModel:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return cut_lineage(
-            pricing.resolve_prices(self.exploded.select("farm", "material"), self.farms, self.quotes)
-        )
+        return pricing.resolve_prices(self.exploded.select("farm", "material"), self.farms, self.quotes)
 
     @cached_property
     def priced(self) -> DataFrame:
