@@ -57,6 +57,13 @@ def _line(y: Column, x: Column) -> list[Column]:
     ]
 
 
+def linear_trend(df: DataFrame, keys, x: str, y: str) -> DataFrame:
+    """Least-squares line of ``y`` on ``x`` per group of ``keys``: m, b, n.
+    With a single x value the line is flat through the mean."""
+    pts = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    return pts.groupBy(*keys).agg(*_line(F.col(y).cast("double"), F.col(x).cast("double")))
+
+
 def wage_points(wages: DataFrame) -> DataFrame:
     return wages.where(F.col("avg_hourly_pay").isNotNull()).select(
         F.substring("area_fips", 1, 2).alias("state_fips"),

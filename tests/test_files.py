@@ -92,3 +92,30 @@ def test_documents_and_state_triples(spark):
     assert (c.state, c.cost) == ("California", 1.5)
     states = {r.name: (r.fips, r.abbr) for r in files.state_triples(spark, os.path.join(root, "fips.json")).collect()}
     assert states == {"Alabama": ("01", "AL"), "California": ("06", "CA")}
+
+
+def test_external_views_read_in_place(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Invented summary rows for the test.
+    _write(root, "commodity_list.csv", "commodity,harvest,yield,price\nBEANS,t,f,\nHAY,f,t,t\n")
+    _write(root, "county_adc.csv", "fips,adc,state,agdistrict,county\n 6001,06ag10,06 ,Central,Alameda\n")
+    views = files.external_views(
+        spark, {"commodity_list": os.path.join(root, "commodity_list.csv"), "county_adc": os.path.join(root, "county_adc.csv")}
+    )
+    rows = {r.commodity: (r.harvest, r["yield"], r.price) for r in spark.sql("SELECT * FROM commodity_list").collect()}
+    assert rows == {"BEANS": (True, False, None), "HAY": (False, True, True)}
+    (adc,) = views["county_adc"].collect()
+    assert (adc.fips, adc.state) == ("6001", "06")
+
+
+def test_linear_trend_flat_and_sloped(spark):
+    from cropcost.operators.labor import linear_trend
+
+    df = spark.createDataFrame(
+        [("06", 2008, 100.0), ("06", 2010, 110.0), ("06", 2012, 120.0), ("41", 2010, 50.0), ("41", 2010, 70.0)],
+        "boundary string, year int, rent double",
+    )
+    fits = {r.boundary: (r.m, r.b, r.n) for r in linear_trend(df, ["boundary"], "year", "rent").collect()}
+    m, b, n = fits["06"]
+    assert (round(m, 6), n) == (5.0, 3) and abs(m * 2014 + b - 130.0) < 1e-6
+    assert fits["41"] == (0.0, 60.0, 2)
