@@ -52,7 +52,8 @@ def requirement_paths(edges: DataFrame, dim: DataFrame, max_depth: int = MAX_DEP
         F.col("amount").cast("double").alias("mult"),
         F.col("child_unit").alias("unit"),
     ).where(F.col("material") != F.col("root_material"))
-    level = cut_lineage(level)
+    # The first level is a projection of the edges, cheap to recompute;
+    # deeper levels are written as they are reached.
     levels = [level]
     nxt_edges = edges.select(
         F.col("authority").alias("e_authority"),

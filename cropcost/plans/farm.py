@@ -57,7 +57,7 @@ class FarmModel:
     @cached_property
     def dim(self) -> DataFrame:
         """Unit dimension over every unit string the costing joins compare."""
-        return vocabulary.dimension(self.t)
+        return vocabulary.dimension(self.t, "farm")
 
     @cached_property
     def paths(self) -> DataFrame:
@@ -228,7 +228,7 @@ def unit_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regexp_replace("unit", r"^us\$/", "").alias("unit_b"),
     )
     pairs = cat.join(q, ["material", "authority"]).select("unit_a", "unit_b").distinct()
-    j = with_conversion(pairs, vocabulary.dimension(t), "unit_a", "unit_b", prefix="cf")
+    j = with_conversion(pairs, vocabulary.dimension(t, "farm"), "unit_a", "unit_b", prefix="cf")
     conformant = (
         F.when(F.col("cf_status") == "ok", F.lit(True))
         .when(F.col("cf_status") == "nonconformant", F.lit(False))

@@ -84,7 +84,7 @@ def crop_cost(spark: SparkSession, data_dir: str, keep_occupation_codes: bool =
         ingest.production_import(t.crop_budget_lines),
         ingest.regional_price_import(t.price_quotes),
         t.file_manifest,
-        vocabulary.dimension(t),
+        vocabulary.dimension(t, "regional"),
         keep_occupation_codes,
     )
 

@@ -33,23 +33,33 @@ def table_units(t: Tables) -> DataFrame:
     return units_of(*[getattr(t, name).select("unit") for name in UNIT_TABLES])
 
 
-def comparable_units(t: Tables) -> DataFrame:
-    edges = requirement_edges(t.material_requirements)
-    return units_of(
-        table_units(t),
+def _quote_units(t: Tables) -> list[DataFrame]:
+    return [
+        t.price_quotes.select("unit"),
         t.price_quotes.select(F.regexp_replace("unit", r"^us\$/", "").alias("unit")),
-        edges.select(F.col("child_unit").alias("unit")),
-        edges.select(F.col("per_unit").alias("unit")),
-    )
+    ]
 
 
-_CACHE_ATTR = "_unit_dimension"
+def comparable_units(t: Tables, scope: str = "all") -> DataFrame:
+    """Unit strings a job may compare. ``scope`` narrows the scan: 'farm'
+    (operation lines, catalog, requirements, quotes), 'regional' (budget
+    lines and quotes) or 'all'."""
+    edges = requirement_edges(t.material_requirements)
+    edge_units = [edges.select(F.col("child_unit").alias("unit")), edges.select(F.col("per_unit").alias("unit"))]
+    if scope == "farm":
+        frames = [t.operation_lines.select("unit"), t.material_catalog.select("unit"), *edge_units, *_quote_units(t)]
+    elif scope == "regional":
+        frames = [t.crop_budget_lines.select("unit"), *_quote_units(t)]
+    else:
+        frames = [table_units(t), *_quote_units(t), *edge_units]
+    return units_of(*frames)
 
 
-def dimension(t: Tables) -> DataFrame:
-    """The checkpointed unit dimension of the folder, built once per Tables."""
-    dim = getattr(t, _CACHE_ATTR, None)
+def dimension(t: Tables, scope: str = "all") -> DataFrame:
+    """The unit dimension of the folder for ``scope``, written once per Tables."""
+    attr = f"_unit_dimension_{scope}"
+    dim = getattr(t, attr, None)
     if dim is None:
-        dim = cut_lineage(unit_dimension(comparable_units(t)))
-        object.__setattr__(t, _CACHE_ATTR, dim)
+        dim = cut_lineage(unit_dimension(comparable_units(t, scope)))
+        object.__setattr__(t, attr, dim)
     return dim
