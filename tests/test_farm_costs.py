@@ -15,6 +15,7 @@ REQ = "aa/material_requirements.csv"
 
 @pytest.fixture(scope="module")
 def farm_dir(spark):
+    # An invented farm, catalog and price file, made up for the test.
     return write_tables(
         spark,
         {

@@ -29,6 +29,7 @@ ALFALFA = ("ALFALFA", "ALL CLASSES", "ALL UTILIZATION PRACTICES")
 
 @pytest.fixture(scope="module")
 def survey_dir(spark):
+    # Survey rows made up for the test.
     rows = [
         # Two labels under BEANS in state 06.
         yield_row(BEANS_DRY, "06", "21.6", unit="CWT / ACRE"),
