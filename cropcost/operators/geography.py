@@ -66,7 +66,7 @@ def geography_enrich(farm_sites: DataFrame, profiles: DataFrame, survey: DataFra
         "fips",
         "state_fips",
         F.col("s.state_abbr").alias("state_abbr"),
-        F.when(F.length("fips") == 5, F.col("adc")).alias("adc"),
+        F.when(F.col("fips").rlike(r"^[0-9]{5}$"), F.col("adc")).alias("adc"),
         F.col("s.sales_tax").cast("double").alias("sales_tax"),
         F.col("s.length").cast("double").alias("length"),
         F.col("s.width").cast("double").alias("width"),
