@@ -29,20 +29,29 @@ def current_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def _with_state(current: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _with_state(current: DataFrame, states: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split documents into those whose state name is known (with its
-    abbreviation) and the quarantined rest. Names match exactly."""
+    abbreviation) and the quarantined rest. Names match exactly. With
+    ``strict``, an unknown name fails the job instead of being quarantined."""
     lookup = F.broadcast(
         states.groupBy(F.col("state").alias("state")).agg(F.min("state_abbr").alias("abbr"))
     )
+    if strict:
+        checked = current.join(lookup, "state", "left").withColumn(
+            "abbr",
+            F.when(F.col("abbr").isNull(), F.raise_error(F.concat(F.lit("unknown state: "), F.coalesce("state", F.lit("null")))))
+            .otherwise(F.col("abbr")),
+        )
+        return checked, current.limit(0)
     known = current.join(lookup, "state")
     unknown = current.join(lookup, "state", "left_anti")
     return known, unknown
 
 
-def state_cost_rows(current: DataFrame, states: DataFrame, authority: str = DEFAULT_COST_AUTHORITY):
+def state_cost_rows(current: DataFrame, states: DataFrame, authority: str = DEFAULT_COST_AUTHORITY,
+                    strict: bool = False):
     """Regional price rows from current cost documents; returns (rows, quarantined)."""
-    known, unknown = _with_state(current.where(F.col("collection") == "costs"), states)
+    known, unknown = _with_state(current.where(F.col("collection") == "costs"), states, strict)
     rows = known.select(
         "doc_id", "budget", "item", F.col("abbr").alias("location"),
         F.lit(None).cast("int").alias("year"), F.lit(authority).alias("auth_id"),
@@ -51,9 +60,9 @@ def state_cost_rows(current: DataFrame, states: DataFrame, authority: str = DEFA
     return rows, unknown
 
 
-def crop_amount_rows(current: DataFrame, states: DataFrame):
+def crop_amount_rows(current: DataFrame, states: DataFrame, strict: bool = False):
     """Regional production rows from current amount documents; returns (rows, quarantined)."""
-    known, unknown = _with_state(current.where(F.col("collection") == "amounts"), states)
+    known, unknown = _with_state(current.where(F.col("collection") == "amounts"), states, strict)
     rows = known.select(
         "doc_id", "budget", crop_and(F.col("crop")).alias("crop"), "item",
         F.col("abbr").alias("location"), "unit", F.col("value").alias("amount"),

@@ -98,3 +98,22 @@ def test_irrigation_depth_in_feet(spark):
     rows = {r.fips: r.irrigation for r in geography.irrigation_depth(series, dim).collect()}
     assert rows["06001"] == pytest.approx(1.0)
     assert rows["06003"] is None
+
+
+def test_state_lookup_quarantines_or_fails(spark):
+    from cropcost.operators import budget_docs
+
+    ts = dt.datetime(2010, 1, 1)
+    docs = spark.createDataFrame(
+        [(1, "costs", "Oregon", None, "default", "Seed", "each", 2.0, ts),
+         (2, "costs", "Calif.", None, "default", "Seed", "each", 3.0, ts)],
+        "doc_id bigint, collection string, state string, crop string, budget string, item string, unit string, "
+        "value double, modified_at timestamp_ntz",
+    )
+    states = spark.createDataFrame([("Oregon", "OR")], "state string, state_abbr string")
+    rows, bad = budget_docs.state_cost_rows(budget_docs.current_documents(docs), states)
+    assert [(r.doc_id, r.location) for r in rows.collect()] == [(1, "OR")]
+    assert [r.doc_id for r in bad.collect()] == [2]
+    strict, _ = budget_docs.state_cost_rows(budget_docs.current_documents(docs), states, strict=True)
+    with pytest.raises(Exception, match="unknown state"):
+        strict.collect()
