@@ -67,7 +67,3 @@ def dataset_tag(data_dir: str) -> str:
     """A short stable tag of an input folder, so that persistent tables and
     stream checkpoints of different inputs never mix."""
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-
-
-def fresh_suffix() -> str:
-    return uuid.uuid4().hex[:12]

@@ -1,6 +1,8 @@
 """Loading delivered CSV trees, survey extracts and JSON documents."""
 
+import csv
 import datetime as dt
+import io
 import os
 import tempfile
 
@@ -119,3 +121,20 @@ def test_linear_trend_flat_and_sloped(spark):
     m, b, n = fits["06"]
     assert (round(m, 6), n) == (5.0, 3) and abs(m * 2014 + b - 130.0) < 1e-6
     assert fits["41"] == (0.0, 60.0, 2)
+
+
+def test_wage_extract_typed_with_withheld_pay(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    header = ",".join(c.split()[0] for c in files.WAGES.split(", "))
+    # Made-up county wage rows for the test; the second withholds pay.
+    first = ["41007", "41007", "5", "115", "74", "0", "2005", "A", "", "County 007, OR", "Private", "NAICS 115",
+             "County", "All", "307", "11666"] + ["1.0"] * 5 + ["20.99", ""] + ["0.5"] * 7
+    second = ["1003", "01003", "5", "115", "74", "0", "2006", "A", "N", "County 003, AL", "Private", "NAICS 115",
+              "County", "All", "", ""] + [""] * 6 + [""] + [""] * 7
+    buf = io.StringIO()
+    writer = csv.writer(buf, lineterminator="\n")
+    writer.writerow(header.split(","))
+    writer.writerows([first, second])
+    _write(root, "wages.csv", buf.getvalue())
+    rows = sorted(files.wage_extract(spark, os.path.join(root, "wages.csv")).collect(), key=lambda r: r.year)
+    assert [(r.county, r.year, r.avg_hourly_pay) for r in rows] == [("41007", 2005, 20.99), ("1003", 2006, None)]
