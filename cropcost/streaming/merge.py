@@ -39,11 +39,12 @@ def run_merge_stream(
     prepare,
     partial,
     reduce,
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
 ) -> None:
     """Stream the Parquet files at ``source`` through ``prepare`` (stateless)
     and merge each batch's ``partial`` into the table with ``reduce``.
-    Runs until every available file is processed, then stops."""
+    Runs until every available file is processed, then stops. Each merge
+    rewrites the table, so batches are many files wide."""
     batch_view = spark.read.parquet(source)
     reader = spark.readStream.schema(batch_view.schema).option("maxFilesPerTrigger", files_per_batch)
     folder, name = stream_location(source, batch_view.inputFiles())
