@@ -3,10 +3,11 @@
 1. Equal word sequences are grouped first; one text stands for its copies.
 2. Chosen-path join: every text has a sketch of ``COORDINATES`` min-hashes. A
    run splits the texts on randomly chosen coordinates, so that texts with the
-   same value there meet. Buckets of a few texts are compared at once; larger
-   ones are split again, which keeps similar texts together and parts the
-   others. Runs are repeated until two texts at the threshold meet with the
-   target recall.
+   same value there meet. Buckets of a few texts are compared at once. In larger
+   ones every text is compared with one of them, which ties large groups of
+   copies together, and then they are split again, which parts unlike texts.
+   Runs are repeated until two texts at the threshold meet with the target
+   recall.
 3. Texts that met and look similar form loose groups. Within these, the exact
    similarity of all pairs is computed from the whole texts, in blocks of
    bounded size, and only counts and one link per text leave a block.
@@ -32,8 +33,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.99
 COORDINATES = 128
-SMALL_BUCKET = 64
-USUAL_DEPTH, GREATEST_DEPTH = 3, 8
+SMALL_BUCKET = 128
+USUAL_DEPTH, GREATEST_DEPTH = 5, 8
+#: Sketches may differ from the true similarity by so much; the exact comparison follows.
+SLACK = 0.12
 BLOCK_TEXTS = 1024
 
 _rng = np.random.default_rng(20240229)
@@ -158,21 +161,29 @@ def loose_links(texts: DataFrame, similarity: float, recall: float) -> DataFrame
             text, key = split(_matrix(batch.column("sketch")), batch.column("key").to_numpy().view(np.uint64), similarity)
             yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "node": batch.column("node").to_numpy()[text]})
 
+    def with_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = (_matrix(batch.column("sketch")) == _matrix(batch.column("pivot_sketch"))).mean(1) >= similarity - SLACK
+            pairs = {"a": batch.column("pivot"), "b": batch.column("node")}
+            yield pa.RecordBatch.from_pydict(pairs).filter(pa.array(alike))
+
     rows, links = frames.map_batches(texts, first, "key bigint, node bigint"), []
     for depth in range(1, GREATEST_DEPTH + 1):
-        sizes = F.count(F.lit(1)).alias("size"), F.min("node").alias("least")
+        sizes = F.count(F.lit(1)).alias("size"), F.min_by("node", F.xxhash64("key", "node")).alias("pivot")
         rows = cut_lineage(rows)
         shared = cut_lineage(rows.join(rows.groupBy("key").agg(*sizes).where("size > 1"), "key"))
         small = shared.where(F.col("size") <= SMALL_BUCKET).select("key", "node").join(texts, "node")
         links.append(
-            cut_lineage(_by_group(small, "key", lambda t: compare_sketches(t, similarity - 0.12), "a bigint, b bigint").distinct())
+            cut_lineage(_by_group(small, "key", lambda t: compare_sketches(t, similarity - SLACK), "a bigint, b bigint").distinct())
         )
         large = shared.where(F.col("size") > SMALL_BUCKET)
         if large.isEmpty():
             break
-        if depth == GREATEST_DEPTH:
-            # Texts that still share a large bucket agree in so many places that they belong together.
-            links.append(large.select(F.col("least").alias("a"), F.col("node").alias("b")).where("a != b").distinct())
+        large = cut_lineage(large.select("key", "node", "pivot"))
+        pivots = texts.select(F.col("node").alias("pivot"), F.col("sketch").alias("pivot_sketch"))
+        pivots = large.select("key", "pivot").distinct().join(pivots, "pivot")
+        met = large.select("key", "node").join(texts, "node").join(pivots, "key")
+        links.append(cut_lineage(frames.map_batches(met, with_pivot, "a bigint, b bigint").where("a != b").distinct()))
         rows = frames.map_batches(large.select("key", "node").join(texts, "node"), again, "key bigint, node bigint")
     out = links[0]
     for more in links[1:]:
