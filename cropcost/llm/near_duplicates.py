@@ -34,7 +34,7 @@ SIMILARITY = 0.8
 RECALL = 0.99
 COORDINATES = 128
 SMALL_BUCKET = 128
-USUAL_DEPTH, GREATEST_DEPTH = 5, 8
+USUAL_DEPTH = GREATEST_DEPTH = 5
 #: Sketches may differ from the true similarity by so much; the exact comparison follows.
 SLACK = 0.12
 BLOCK_TEXTS = 1024
