@@ -1,7 +1,7 @@
 """Session-level settings shared by the jobs: where results and checkpoints go.
 
 Jobs that publish tables write below an output root. It is read from the
-session setting ``cropcost.output.root``; when that is unset, the SQL
+session setting ``spark.cropcost.output.root``, or ``cropcost.output.root``; when that is unset, the SQL
 warehouse directory of the session is used, which on a cluster is shared
 storage. Checkpoints go to the folder that ``spark.checkpoint.dir`` names.
 """
@@ -13,11 +13,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_ROOT_KEY = "cropcost.output.root"
+OUTPUT_ROOT_KEY = "spark.cropcost.output.root"
+#: Works in a session builder, but not with --conf, which only passes on names in "spark.".
+SHORT_OUTPUT_ROOT_KEY = "cropcost.output.root"
 
 
 def output_root(spark: SparkSession) -> str:
-    root = spark.conf.get(OUTPUT_ROOT_KEY, None)
+    root = spark.conf.get(OUTPUT_ROOT_KEY, None) or spark.conf.get(SHORT_OUTPUT_ROOT_KEY, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cropcost"
     return root.rstrip("/")

@@ -76,31 +76,32 @@ def crop_slugs(docs: DataFrame, aliases=None) -> DataFrame:
     return crops.select("crop", crop_alias(F.col("crop"), aliases).alias("aliased"), crop_slug(F.col("crop")).alias("slug"))
 
 
-def migration_files(costs: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Rows of the default budget, each tagged with the file it goes to:
+def migration_files(costs: DataFrame, amounts: DataFrame) -> dict[str, DataFrame]:
+    """Rows of the default budget by kind, each tagged with the file it goes to:
     '<ST>-costs' for costs, '<ST>-<crop slug>' for amounts ('null' without crop)."""
-    c = costs.where(F.col("budget") == "default").select(
-        F.concat(F.col("location"), F.lit("-costs")).alias("file"), F.lit("costs").alias("kind"),
-        "item", "location", "year", "auth_id", "price", "unit",
-        F.lit(None).cast("string").alias("crop"), F.lit(None).cast("double").alias("amount"),
-    )
     slug = F.coalesce(F.regexp_replace(F.col("crop"), r"\s", "_"), F.lit("null"))
-    a = amounts.where(F.col("budget") == "default").select(
-        F.concat(F.col("location"), F.lit("-"), slug).alias("file"), F.lit("amounts").alias("kind"),
-        "item", "location", F.lit(None).cast("int").alias("year"), F.lit(None).cast("string").alias("auth_id"),
-        F.lit(None).cast("double").alias("price"), "unit", "crop", "amount",
-    )
-    return c.unionByName(a)
+    default = F.col("budget") == "default"
+    return {
+        "costs": costs.where(default).withColumn("file", F.concat(F.col("location"), F.lit("-costs"))),
+        "amounts": amounts.where(default).withColumn("file", F.concat(F.col("location"), F.lit("-"), slug)),
+    }
 
 
-def labor_hours_append(amounts: DataFrame, sheet: DataFrame) -> DataFrame:
+def labor_hours_append(amounts: DataFrame, sheet: DataFrame, states: DataFrame) -> DataFrame:
     """Append labor hours as occupation-coded lines to the default budgets.
 
-    ``sheet``: state (postal code), crop, machine_h, other_h. Machine hours
+    ``sheet``: state (name), crop, machine_h, other_h; crops in old spellings
+    join the budgets of their current name, a crop listed twice counts once,
+    and crops without a budget are left out. Machine hours
     become 'oes452091' and other hours 'oes452092', in hours, appended to the
     'default' budget of that state and crop; existing lines stay as they are.
     """
-    hours = sheet.unpivot(
+    names = states.groupBy("state").agg(F.min("state_abbr").alias("abbr"))
+    per_crop = sheet.join(names, "state").groupBy(F.col("abbr").alias("state"), crop_and(crop_alias(F.col("crop"))).alias("crop")).agg(
+        F.max("machine_h").alias("machine_h"), F.max("other_h").alias("other_h")
+    )
+    budgets = amounts.select(F.col("location").alias("state"), "crop").distinct()
+    hours = per_crop.join(budgets, ["state", "crop"], "left_semi").unpivot(
         ["state", "crop"], ["machine_h", "other_h"], "kind", "amount"
     ).where(F.col("amount").isNotNull())
     code = F.when(F.col("kind") == "machine_h", F.lit("oes452091")).otherwise(F.lit("oes452092"))

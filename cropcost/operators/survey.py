@@ -64,7 +64,7 @@ def commodity_prices(raw: DataFrame) -> DataFrame:
 
 def _round_mean(total: Column, count: Column) -> Column:
     """Mean of two-decimal prices in exact decimal arithmetic, rounded half up."""
-    return F.round(total / count.cast("decimal(20,0)"), 2).cast("decimal(10,2)")
+    return F.round(total.cast("decimal(20,2)") / count.cast("decimal(20,0)"), 2).cast("decimal(10,2)")
 
 
 def price_averages(prices: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ def authority_import(
         t.farm_sites, t.material_catalog, t.material_requirements, t.file_manifest,
         t.price_quotes, t.schedule_entries, t.operation_lines, chosen,
     )
-    ingest.write_landed(tables, target)
-    return ingest.landing_report(spark, target, list(tables), chosen)
+    ingest.write_landed(tables, target, chosen)
+    return ingest.landing_report(tables, target, chosen)
 
 
 def farm_file_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def farm_file_import(spark: SparkSession, data_dir: str, out_dir: str | None = N
     target = out_dir or output_path(spark, "farm_files")
     for name, table in (("schedule_entries", t.schedule_entries), ("operation_lines", t.operation_lines)):
         rows = ingest.farm_rows(table, t.farm_sites)
-        rows.repartition("farm").sortWithinPartitions("farm").write.mode("overwrite").parquet(f"{target}/{name}")
+        rows.write.mode("overwrite").parquet(f"{target}/{name}")
     counts = ingest.farm_file_counts(
         t.farm_sites,
         spark.read.parquet(f"{target}/schedule_entries"),

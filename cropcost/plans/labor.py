@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropcost.config import output_path
-from cropcost.operators import geography, labor
+from cropcost.functions.units import unit_dimension
+from cropcost.operators import budget_docs, geography, labor
 from cropcost.sources.tables import Tables
 
 
@@ -40,3 +41,23 @@ def state_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuel_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """State fuel prices per year with the last known value carried forward."""
     return geography.fuel_price_series(Tables(spark, data_dir).state_profiles)
+
+
+def labor_sheet_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machine and other labor hours per state and crop, from the sheet as delivered."""
+    return labor.labor_sheet_clean(Tables(spark, data_dir).labor_sheet)
+
+
+def labor_hours_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default budgets of the document store with the sheet's labor hours added as occupation-coded lines."""
+    t = Tables(spark, data_dir)
+    amounts, _ = budget_docs.crop_amount_rows(budget_docs.current_documents(t.budget_docs), t.state_profiles)
+    return budget_docs.labor_hours_append(
+        amounts.where(F.col("budget") == "default"), labor.labor_sheet_clean(t.labor_sheet), t.state_profiles
+    )
+
+
+def irrigation_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The short-rotation tree yields with their irrigation depth in feet."""
+    units = unit_dimension(spark.createDataFrame([("cm",), ("[ft_i]",)], "unit string"))
+    return geography.irrigation_depth(Tables(spark, data_dir).poplar_yield, units)

@@ -173,7 +173,8 @@ def landed_tables(
     lists = own(
         manifest.where((F.col("type") == "prices") & F.col("source_file").endswith("price_lists.csv"))
     )
-    price_files = lists.select(F.col("filename").alias("source_file")).distinct()
+    # A price file belongs to the authority that lists it, wherever it lies; to the first of several.
+    price_files = lists.groupBy(F.col("filename").alias("source_file")).agg(F.min("_authority").alias("_authority"))
     keys = farms.select(farm_key(F.col("authority"), F.col("farm")).alias("farm")).distinct()
 
     def farm_child(df: DataFrame) -> DataFrame:
@@ -187,9 +188,7 @@ def landed_tables(
         "material_catalog": own(catalog).withColumn("provenance", F.col("source_file")),
         "material_requirements": own(requirements).withColumn("provenance", F.col("source_file")),
         "file_manifest": lists.withColumn("provenance", F.col("source_file")),
-        "price_quotes": quotes.join(price_files, "source_file", "left_semi")
-        .withColumn("_authority", first_segment(F.col("source_file")))
-        .withColumn("provenance", F.col("source_file")),
+        "price_quotes": quotes.join(price_files, "source_file").withColumn("provenance", F.col("source_file")),
         "schedule_entries": farm_child(schedule),
         "operation_lines": farm_child(operations),
     }
@@ -198,24 +197,37 @@ def landed_tables(
     return {k: v.withColumnRenamed("_authority", "land_authority") for k, v in out.items()}
 
 
-def write_landed(tables: dict[str, DataFrame], out_dir: str) -> None:
+def write_landed(tables: dict[str, DataFrame], out_dir: str, authorities: DataFrame) -> None:
     """Write each landed table partitioned by authority, replacing only the
-    partitions being landed (dynamic partition overwrite)."""
+    partitions of ``authorities`` (dynamic partition overwrite).
+
+    An authority without rows in a table gets one placeholder row there, all
+    null but for the partition, so that its earlier rows are replaced too;
+    ``read_landed`` leaves placeholders out."""
+    chosen = authorities.select(F.col("authority").alias("land_authority")).distinct()
     for name, df in tables.items():
+        without = chosen.join(df.select("land_authority").distinct(), "land_authority", "left_anti")
         (
-            df.write.mode("overwrite")
+            df.unionByName(without, allowMissingColumns=True)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("land_authority")
             .parquet(f"{out_dir}/{name}")
         )
 
 
-def landing_report(spark, out_dir: str, names, authorities: DataFrame) -> DataFrame:
+def read_landed(table: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """The landed rows of one table; ``table`` gives its columns, so an empty one can be read too."""
+    landed = table.sparkSession.read.schema(table.schema).parquet(f"{out_dir}/{name}")
+    return landed.where(F.col("provenance").isNotNull())
+
+
+def landing_report(tables: dict[str, DataFrame], out_dir: str, authorities: DataFrame) -> DataFrame:
     """Rows landed per (table_name, filename), read back from the landed tables."""
     chosen = authorities.select(F.col("authority").alias("land_authority")).distinct()
     parts = []
-    for name in names:
-        landed = spark.read.parquet(f"{out_dir}/{name}").join(chosen, "land_authority", "left_semi")
+    for name, table in tables.items():
+        landed = read_landed(table, out_dir, name).join(chosen, "land_authority", "left_semi")
         parts.append(
             landed.groupBy(F.col("provenance").alias("filename")).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("table_name"), "filename", "rows"

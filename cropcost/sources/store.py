@@ -64,7 +64,9 @@ def merge_into(spark: SparkSession, root: str, updates: DataFrame, reduce, versi
     else:
         base_v = version - 1 if version > 1 else None
         target = version
-    if base_v is not None and latest_version(spark, root) is not None:
+    if base_v is not None and latest_version(spark, root) is None:
+        raise RuntimeError(f"version {base_v} of {root} is gone; merging without it would lose its rows")
+    if base_v is not None:
         combined = read_version(spark, root, base_v).unionByName(updates, allowMissingColumns=False)
     else:
         combined = updates

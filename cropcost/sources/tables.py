@@ -24,6 +24,8 @@ ALL_TABLES = FARM_TABLES + (
     "survey_records",
     "wage_records",
     "state_profiles",
+    "labor_sheet",
+    "poplar_yield",
 )
 
 

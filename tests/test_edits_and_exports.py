@@ -89,7 +89,11 @@ def test_regional_budget_migration_files(spark, tmp_path):
     assert rows == {"OR-costs": ("costs", 1), "OR-GrassandHay_Mix": ("amounts", 1), "OR-null": ("amounts", 1)}
     again = {r.file: (r.kind, r.rows) for r in documents.regional_budget_migration(spark, folder, out).collect()}
     assert again == rows
-    assert sorted(os.listdir(out))[0].startswith("_") or all(p.startswith(("file=", "_", ".")) for p in os.listdir(out))
+    assert {p for kind in ("costs", "amounts") for p in os.listdir(os.path.join(out, kind)) if p.startswith("file=")} == {
+        f"file={f}" for f in rows
+    }
+    lines = [r.value for r in spark.read.text(os.path.join(out, "costs", "file=OR-costs")).collect()]
+    assert lines == ["doc_id,budget,item,location,year,auth_id,price,unit", "1,default,Seed,OR,,%s,2.0,each" % lines[1].split(",")[5]]
 
 
 def test_irrigation_depth_in_feet(spark):
