@@ -214,16 +214,15 @@ def exact_links(sets: list[np.ndarray], similarity: float) -> np.ndarray:
 
 def compare_texts(table: pa.Table, similarity: float) -> dict[str, np.ndarray]:
     """Per text of each group or pair of blocks: its links, and the least text it hangs together with."""
-    key, node, block = (table[c].to_numpy() for c in ("key", "node", "block"))
+    key, node, block, within = (table[c].to_numpy() for c in ("key", "node", "block", "within"))
     _, _, _, shingles, bounds = _shingles(table["text"].combine_chunks())
     sets = [np.unique(shingles[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
     links, root = np.zeros(len(node), np.int64), node.copy()
     edges = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
     for a, b in zip(edges, np.append(edges[1:], len(key)), strict=True):
         alike = exact_links(sets[a:b], similarity)
-        other = block[a:b, None] != block[None, a:b]
         # A pair of different blocks only counts what lies between them.
-        links[a:b] = (alike & other if other.any() else alike).sum(1)
+        links[a:b] = (alike & (within[a] | (block[a:b, None] != block[None, a:b]))).sum(1)
         label = node[a:b].copy()
         while True:
             least = np.minimum(label, np.where(alike, label[None, :], np.iinfo(np.int64).max).min(1))
@@ -242,7 +241,8 @@ def _blocks(members: DataFrame, block_texts: int) -> DataFrame:
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least("block", o).alias("x"), F.greatest("block", o).alias("y"))
     )
     met = dealt.select("group", "node", "block", F.explode(others).alias("pair"))
-    return met.select("node", "block", F.xxhash64("group", "pair.x", "pair.y").alias("key"))
+    within = (F.col("pair.x") == F.col("pair.y")).alias("within")
+    return met.select("node", "block", within, F.xxhash64("group", "pair.x", "pair.y").alias("key"))
 
 
 def near_duplicates(
