@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropcost.config import output_path
-from cropcost.functions.text import farm_of_file
 from cropcost.sources import ingest
 from cropcost.sources.tables import Tables
 
