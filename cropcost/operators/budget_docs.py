@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropcost.functions.text import crop_alias, crop_and, crop_slug
+from cropcost.operators.geography import state_dimension
 
 DOC_COLUMNS = ("doc_id", "collection", "state", "crop", "budget", "item", "unit", "value", "modified_at")
 PRECEDENCE = ("modified_at", "value", "item", "unit", "state", "crop", "budget", "collection")
@@ -20,6 +21,9 @@ PRECEDENCE = ("modified_at", "value", "item", "unit", "state", "crop", "budget",
 # The authority code given to regional price rows migrated from cost documents.
 DEFAULT_COST_AUTHORITY = "UCD"
 
+# An hour on a machine takes more paid time than the hour itself.
+MACHINE_HOUR_WEIGHT = 1.3
+
 
 def current_documents(docs: DataFrame) -> DataFrame:
     """One row per doc_id: its winning version (see module docstring)."""
@@ -115,3 +119,47 @@ def labor_hours_append(amounts: DataFrame, sheet: DataFrame, states: DataFrame)
         F.col("amount").cast("double").alias("amount"),
     )
     return amounts.unionByName(labor)
+
+
+def default_budget_cost(current: DataFrame, sheet: DataFrame, wages: DataFrame, states: DataFrame) -> DataFrame:
+    """Cost of each state and crop's default budget, with labor from the labor-hours sheet.
+
+    The sheet replaces the budgets' own labor lines. Its hours are valued at
+    the state's mean hourly pay, machine hours ``MACHINE_HOUR_WEIGHT`` times.
+    Inputs take the mean price of the same item and unit in the state's default
+    costs. A budget without hours, or without a wage, has no total.
+    """
+    costs, _ = state_cost_rows(current, states)
+    amounts, _ = crop_amount_rows(current, states)
+    default = F.col("budget") == "default"
+    labor = F.col("item").startswith("Labor") | F.col("item").startswith("oes")
+    lines = amounts.where(default & ~F.coalesce(labor, F.lit(False))).groupBy(
+        "location", crop_alias(F.col("crop")).alias("crop"), "item", "unit"
+    ).agg(F.sum("amount").alias("amount"), F.count("amount").alias("known"), F.count(F.lit(1)).alias("lines"))
+    prices = costs.where(default & F.col("price").isNotNull()).groupBy(
+        F.col("location").alias("p_location"), F.col("item").alias("p_item"), F.col("unit").alias("p_unit")
+    ).agg(F.avg("price").alias("price"))
+    same = [F.col(c).eqNullSafe(F.col(f"p_{c}")) for c in ("location", "item", "unit")]
+    priced = F.when(F.col("price").isNotNull(), F.col("known")).otherwise(0)
+    inputs = lines.join(prices, same, "left").groupBy("location", "crop").agg(
+        F.sum(F.col("amount") * F.col("price")).alias("input_cost"),
+        F.sum(priced).alias("priced_lines"), F.sum(F.col("lines") - priced).alias("unpriced_lines"),
+    )
+
+    names = states.groupBy("state").agg(F.min("state_abbr").alias("location"))
+    hours = sheet.where("info != ''").join(names, "state").groupBy("location", crop_alias(crop_and(F.col("crop"))).alias("crop")).agg(
+        F.sum(F.col("machine_h").try_cast("double")).alias("machine_hours"), F.sum(F.col("other_h").try_cast("double")).alias("other_hours")
+    )
+    pay = wages.where("avg_hourly_pay is not null").groupBy(F.substring("area_fips", 1, 2).alias("fips")).agg(
+        F.avg("avg_hourly_pay").alias("wage")
+    )
+    pay = state_dimension(states).groupBy(F.col("abbr").alias("location")).agg(F.min("fips").alias("fips")).join(pay, "fips").drop("fips")
+
+    sums = ("input_cost", "priced_lines", "unpriced_lines", "machine_hours", "other_hours")
+    both = inputs.unionByName(hours, allowMissingColumns=True).groupBy("location", "crop").agg(*[F.sum(c).alias(c) for c in sums])
+    labor_cost = F.col("wage") * (MACHINE_HOUR_WEIGHT * F.col("machine_hours") + F.col("other_hours"))
+    return both.join(pay, "location", "left").select(
+        "location", "crop", F.coalesce("input_cost", F.lit(0.0)).alias("input_cost"), "machine_hours", "other_hours", "wage",
+        labor_cost.alias("labor_cost"), (F.coalesce("input_cost", F.lit(0.0)) + labor_cost).alias("total_cost"),
+        F.coalesce("priced_lines", F.lit(0)).alias("priced_lines"), F.coalesce("unpriced_lines", F.lit(0)).alias("unpriced_lines"),
+    )

@@ -121,3 +121,28 @@ def irrigation_depth(series: DataFrame, dim: DataFrame, column: str = "irrigatio
     return j.withColumn(column, F.col(column) * F.col("depth_ratio")).drop(
         "_from", "_to", "depth_ratio", "depth_status"
     )
+
+
+CM_PER_INCH, FEET_PER_CM = 2.54, 0.0328084
+
+
+def irrigation_payback(series: DataFrame, prices: DataFrame, profiles: DataFrame,
+                       material: str = "Irrigation water", unit: str = "[acr_in_us]") -> DataFrame:
+    """Price per unit of yield at which irrigating trees pays for its water, per county.
+
+    ``series``: fips, irrigated_yield, nonirrigated_yield, irrigation (cm);
+    ``prices``: regional quotes, of which those for water per acre-inch count.
+    """
+    yields = ("irrigated_yield", "nonirrigated_yield", "irrigation")
+    counties = series.groupBy(normalized_fips(F.col("fips")).alias("fips")).agg(*[F.avg(c).alias(c) for c in yields])
+    water = prices.where((F.col("material") == material) & (F.col("unit") == unit)).groupBy(
+        F.col("location").alias("abbr")
+    ).agg(F.avg("price").alias("water_price"))
+    states = state_dimension(profiles).groupBy(F.col("fips").alias("state_fips")).agg(F.min("abbr").alias("abbr"))
+    priced = counties.withColumn("state_fips", state_of_fips(F.col("fips"))).join(states.join(water, "abbr"), "state_fips", "left")
+    extra = F.col("irrigated_yield") - F.col("nonirrigated_yield")
+    cost = F.col("irrigation") / CM_PER_INCH * F.col("water_price")
+    return priced.select(
+        "fips", (F.col("irrigation") * FEET_PER_CM).alias("irrigation_ft"), extra.alias("extra_yield"), "water_price",
+        cost.alias("water_cost"), F.when(extra > 0, cost / extra).alias("break_even_price"),
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cropcost.config import cut_lineage, output_path
 from cropcost.functions.text import farm_of_file, first_segment, null_safe_key
-from cropcost.functions.units import unit_terms, with_conversion
+from cropcost.functions.units import unit_dimension, unit_terms, with_conversion
 from cropcost.operators import bom, costing, farm, geography, pricing
 from cropcost.operators import survey as survey_ops
 from cropcost.sources import ingest
@@ -202,6 +202,21 @@ def integrity_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(target)
 
 
+def farm_fuel_outlook(
+    spark: SparkSession, data_dir: str, material: str = "Equipment Fuel", first_year: int = 2000, last_year: int = 2030
+) -> DataFrame:
+    """Each farm's machine fuel at the off-road prices of every year of the state series."""
+    m = FarmModel(spark, data_dir)
+    gallon = unit_dimension(spark.createDataFrame([("[gal_us]",)], "unit string"))
+    dim = m.dim.join(gallon, "unit", "left_anti").unionByName(gallon)
+    lines = bom.explode_requirements(m.lines, m.paths, m.dim).where((F.col("material") == material) & F.col("amount").isNotNull())
+    lines = with_conversion(lines.withColumn("gallon", F.lit("[gal_us]")), dim, "unit", "gallon", prefix="fuel")
+    gallons = lines.where("fuel_ratio is not null").select("farm", (F.col("amount") * F.col("fuel_ratio")).alias("gallons"))
+    codes = geography.state_dimension(m.t.state_profiles).groupBy(F.col("fips").alias("state_fips")).agg(F.min("name").alias("state"))
+    prices = geography.fuel_price_series(m.t.state_profiles).join(codes, "state").select("state_fips", "year", "offroad")
+    return farm.fuel_outlook(gallons, m.farms, prices, first_year, last_year)
+
+
 # ----------------------------------------------------------------- units
 
 def unit_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,12 +236,12 @@ def unit_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     cat = t.material_catalog.where(F.col("unit").isNotNull()).select(
         "material", "authority", F.col("unit").alias("unit_a")
-    )
+    ).distinct()
     q = t.price_quotes.where(F.col("unit").isNotNull()).select(
         "material",
         first_segment(F.col("source_file")).alias("authority"),
         F.regexp_replace("unit", r"^us\$/", "").alias("unit_b"),
-    )
+    ).distinct()
     pairs = cat.join(q, ["material", "authority"]).select("unit_a", "unit_b").distinct()
     j = with_conversion(pairs, vocabulary.dimension(t, "farm"), "unit_a", "unit_b", prefix="cf")
     conformant = (

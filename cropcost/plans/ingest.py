@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropcost.config import output_path
-from cropcost.sources import ingest
+from cropcost.config import dataset_tag, output_path
+from cropcost.sources import delivered, ingest
 from cropcost.sources.tables import Tables
 
 
@@ -57,3 +57,9 @@ def catalog_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog files that contributed rows: materials, requirements and prices."""
     t = Tables(spark, data_dir)
     return ingest.catalog_file_listing(t.material_catalog, t.material_requirements, t.price_quotes)
+
+
+def delivered_tree_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load delivered authority folders into typed farm tables and report on every file they should have."""
+    target = out_dir or output_path(spark, "delivered", dataset_tag(data_dir))
+    return delivered.load_tree(Tables(spark, data_dir).delivered_files, target)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cropcost.config import output_path
 from cropcost.functions.units import unit_dimension
 from cropcost.operators import budget_docs, geography, labor
+from cropcost.sources import ingest
 from cropcost.sources.tables import Tables
 
 
@@ -61,3 +62,9 @@ def irrigation_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short-rotation tree yields with their irrigation depth in feet."""
     units = unit_dimension(spark.createDataFrame([("cm",), ("[ft_i]",)], "unit string"))
     return geography.irrigation_depth(Tables(spark, data_dir).poplar_yield, units)
+
+
+def irrigation_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county, the price of yield at which irrigating short-rotation trees pays."""
+    t = Tables(spark, data_dir)
+    return geography.irrigation_payback(t.poplar_yield, ingest.regional_price_import(t.price_quotes), t.state_profiles)

@@ -200,3 +200,10 @@ def yield_export(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         spark, regional_yields(Tables(spark, data_dir)), target, ["location", "commodity", "unit"], YIELD_SCHEMA
     )
     return back.select(*[f.name for f in YIELD_SCHEMA.fields], "filename")
+
+
+def regional_yield_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yields implied by regional budgets against surveyed yields."""
+    t = Tables(spark, data_dir)
+    yields = survey_ops.yield_by_irrigation(survey_ops.annual_cube(t.survey_records))
+    return regional.regional_yield_gap(ingest.production_import(t.budget_harvest_lines), yields, t.state_profiles)

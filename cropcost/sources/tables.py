@@ -26,6 +26,8 @@ ALL_TABLES = FARM_TABLES + (
     "state_profiles",
     "labor_sheet",
     "poplar_yield",
+    "budget_harvest_lines",
+    "delivered_files",
 )
 
 
