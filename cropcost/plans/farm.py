@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropcost.config import cut_lineage, output_path
+from cropcost.config import cut_lineage, dataset_tag, output_path
 from cropcost.functions.text import farm_of_file, first_segment, null_safe_key
 from cropcost.functions.units import unit_dimension, unit_terms, with_conversion
 from cropcost.operators import bom, costing, farm, geography, pricing
@@ -197,7 +197,7 @@ def integrity_check(m: FarmModel) -> DataFrame:
 
 def integrity_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the integrity report table and return it."""
-    target = out_dir or output_path(spark, "integrity_report")
+    target = out_dir or output_path(spark, "integrity_report", dataset_tag(data_dir))
     integrity_check(FarmModel(spark, data_dir)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -298,7 +298,7 @@ def price_list_import(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Quotes of listed price files with their listing's place and year,
     written partitioned by authority."""
     t = Tables(spark, data_dir)
-    target = out_dir or output_path(spark, "price_list_import")
+    target = out_dir or output_path(spark, "price_list_import", dataset_tag(data_dir))
     quotes = ingest.price_list_import(t.file_manifest, t.price_quotes)
     quotes.withColumn("part_authority", F.col("authority")).write.mode("overwrite").partitionBy(
         "part_authority"

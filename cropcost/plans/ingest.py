@@ -22,7 +22,7 @@ def authority_import(
         chosen = t.farm_sites.select("authority").where(F.col("authority").isNotNull()).distinct()
     else:
         chosen = spark.createDataFrame([(a,) for a in authorities], "authority string")
-    target = out_dir or output_path(spark, "landed")
+    target = out_dir or output_path(spark, "landed", dataset_tag(data_dir))
     tables = ingest.landed_tables(
         t.farm_sites, t.material_catalog, t.material_requirements, t.file_manifest,
         t.price_quotes, t.schedule_entries, t.operation_lines, chosen,
@@ -35,7 +35,7 @@ def farm_file_import(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Load schedule and operation files of listed farms, keyed by farm, and
     report per listed farm its row counts and whether a file is missing."""
     t = Tables(spark, data_dir)
-    target = out_dir or output_path(spark, "farm_files")
+    target = out_dir or output_path(spark, "farm_files", dataset_tag(data_dir))
     for name, table in (("schedule_entries", t.schedule_entries), ("operation_lines", t.operation_lines)):
         rows = ingest.farm_rows(table, t.farm_sites)
         rows.write.mode("overwrite").parquet(f"{target}/{name}")

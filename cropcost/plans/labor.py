@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropcost.config import output_path
+from cropcost.config import dataset_tag, output_path
 from cropcost.functions.units import unit_dimension
 from cropcost.operators import budget_docs, geography, labor
 from cropcost.sources import ingest
@@ -17,7 +17,7 @@ def wage_price_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     write the refreshed price table."""
     t = Tables(spark, data_dir)
     refreshed = labor.refresh_wage_prices(labor.quote_price_rows(t.price_quotes), t.wage_records)
-    target = out_dir or output_path(spark, "refreshed_prices")
+    target = out_dir or output_path(spark, "refreshed_prices", dataset_tag(data_dir))
     refreshed.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from cropcost.config import output_path
+from cropcost.config import dataset_tag, output_path
 from cropcost.functions.text import is_readable, readable_double
 from cropcost.operators import edits, exports, regional
 from cropcost.operators import survey as survey_ops
@@ -54,14 +54,14 @@ DEFAULT_OTHER_STATE = "WA"
 def production_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Regional budget lines with commodity filled from the file name, written
     as the production table."""
-    target = out_dir or output_path(spark, "production")
+    target = out_dir or output_path(spark, "production", dataset_tag(data_dir))
     ingest.production_import(Tables(spark, data_dir).crop_budget_lines).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
 def regional_price_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quotes of the per-state price files, written as the regional price table."""
-    target = out_dir or output_path(spark, "regional_price")
+    target = out_dir or output_path(spark, "regional_price", dataset_tag(data_dir))
     ingest.regional_price_import(Tables(spark, data_dir).price_quotes).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -127,7 +127,7 @@ def vocabulary_edit_batch(spark: SparkSession, data_dir: str, edit_list=edits.UN
     return the edited budget lines."""
     t = Tables(spark, data_dir)
     lines, quotes, catalog = edits.apply_edits(t.crop_budget_lines, t.price_quotes, t.material_catalog, edit_list)
-    target = out_dir or output_path(spark, "edited")
+    target = out_dir or output_path(spark, "edited", dataset_tag(data_dir))
     quotes.write.mode("overwrite").parquet(f"{target}/price_quotes")
     catalog.write.mode("overwrite").parquet(f"{target}/material_catalog")
     return lines.select(
@@ -138,7 +138,7 @@ def vocabulary_edit_batch(spark: SparkSession, data_dir: str, edit_list=edits.UN
 def catalog_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct catalog triples sorted by material, written as one CSV; the
     rows read back from that file are returned in file order."""
-    target = out_dir or output_path(spark, "catalog_export")
+    target = out_dir or output_path(spark, "catalog_export", dataset_tag(data_dir))
     triples = Tables(spark, data_dir).material_catalog.select("material", "class", "description").distinct()
     exports.write_single_csv(triples, target, ["material", "class", "description"])
     return exports.read_csv(spark, target, CATALOG_SCHEMA)
@@ -152,7 +152,7 @@ def _per_file_roundtrip(spark, df: DataFrame, target: str, order, schema: Struct
 
 def production_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct production rows, one sorted CSV per source file; returns the rows read back."""
-    target = out_dir or output_path(spark, "production_export")
+    target = out_dir or output_path(spark, "production_export", dataset_tag(data_dir))
     prod = ingest.production_import(Tables(spark, data_dir).crop_budget_lines).distinct()
     back = _per_file_roundtrip(spark, prod, target, ["phase", "material", "operation", "commodity"], PRODUCTION_SCHEMA)
     return back.select(*[f.name for f in PRODUCTION_SCHEMA.fields], "filename")
@@ -161,7 +161,7 @@ def production_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 def price_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Regional price rows, duplicates kept, one CSV per file sorted by material
     and unit; returns the rows read back."""
-    target = out_dir or output_path(spark, "price_export")
+    target = out_dir or output_path(spark, "price_export", dataset_tag(data_dir))
     prices = ingest.regional_price_import(Tables(spark, data_dir).price_quotes)
     back = _per_file_roundtrip(spark, prices, target, ["material", "unit"], PRICE_SCHEMA)
     return back.select(*[f.name for f in PRICE_SCHEMA.fields], "filename")
@@ -195,7 +195,7 @@ def regional_yields(t: Tables) -> DataFrame:
 def yield_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Regional yields, one CSV per state file ordered by location, commodity
     and unit; returns the rows read back."""
-    target = out_dir or output_path(spark, "yield_export")
+    target = out_dir or output_path(spark, "yield_export", dataset_tag(data_dir))
     back = _per_file_roundtrip(
         spark, regional_yields(Tables(spark, data_dir)), target, ["location", "commodity", "unit"], YIELD_SCHEMA
     )

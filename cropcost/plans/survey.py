@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropcost.config import cut_lineage, output_path
+from cropcost.config import cut_lineage, dataset_tag, output_path
 from cropcost.operators import survey as ops
 from cropcost.sources.tables import read_table
 
@@ -150,4 +150,4 @@ def build_survey_summary(spark: SparkSession, raw: DataFrame, out_dir: str) -> D
 
 def survey_summary_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the survey summary tables and report their row counts."""
-    return build_survey_summary(spark, _raw(spark, data_dir), out_dir or output_path(spark, "survey_summary"))
+    return build_survey_summary(spark, _raw(spark, data_dir), out_dir or output_path(spark, "survey_summary", dataset_tag(data_dir)))
