@@ -4,10 +4,12 @@
 2. Chosen-path join: every text has a sketch of ``COORDINATES`` min-hashes. A
    run splits the texts on randomly chosen coordinates, so that texts with the
    same value there meet. Buckets of a few texts are compared at once. In larger
-   ones every text is compared with one of them, which ties large groups of
-   copies together, and then they are split again, which parts unlike texts.
+   ones every text is compared with one of them, the pivot. Texts with the
+   same sketch as the pivot are done, since it has met the others for them. If the others
+   are much alike, which splitting would not part, all of them are compared in
+   blocks; else they are split again, until no large bucket is left.
    Runs are repeated until two texts at the threshold meet with the target
-   recall.
+   recall at the depth that was reached.
 3. Texts that met and look similar form loose groups. Within these, the exact
    similarity of all pairs is computed from the whole texts, in blocks of
    bounded size, and only counts and one link per text leave a block.
@@ -17,8 +19,10 @@ The result has one row per document, so large groups never become pairs of rows.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +38,14 @@ SIMILARITY = 0.8
 RECALL = 0.99
 COORDINATES = 128
 SMALL_BUCKET = 128
-USUAL_DEPTH = GREATEST_DEPTH = 5
+#: Runs are planned for this depth; more follow if buckets had to be split further.
+USUAL_DEPTH = 5
 #: Sketches may differ from the true similarity by so much; the exact comparison follows.
 SLACK = 0.12
+#: From this average agreement with the pivot on, splitting a bucket saves too little.
+DENSE = 0.5
 BLOCK_TEXTS = 1024
+BLOCK_SKETCHES = 512
 
 _rng = np.random.default_rng(20240229)
 _SALT = _rng.integers(0, 1 << 32, COORDINATES, np.uint32)
@@ -144,12 +152,26 @@ def compare_sketches(table: pa.Table, least_alike: float) -> dict[str, np.ndarra
     return {"a": found[:, 0], "b": found[:, 1]}
 
 
-def loose_links(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Pairs (a, b) that tie all texts together which may be similar; ``texts`` has node and sketch."""
-    runs = runs_needed(similarity, recall)
+def tie_sketches(table: pa.Table, least_alike: float) -> dict[str, np.ndarray]:
+    """Per text of each block or pair of blocks, the least text that agreeing sketches tie it to."""
+    key, node = table["key"].to_numpy(), table["node"].to_numpy()
+    least, root = _matrix(table["sketch"].combine_chunks()), node.copy()
+    edges = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    for a, b in zip(edges, np.append(edges[1:], len(key)), strict=True):
+        agree = np.zeros((b - a, b - a), np.uint8)
+        for values in np.ascontiguousarray(least[a:b].T):
+            agree += values[:, None] == values[None, :]
+        root[a:b] = _least_tied(node[a:b], agree >= least_alike * COORDINATES)
+    tied = root != node
+    return {"a": root[tied], "b": node[tied]}
+
+
+def _one_set_of_runs(texts: DataFrame, similarity: float, numbers: range) -> tuple[list[DataFrame], int]:
+    """The links that some runs find, and how often their texts were split."""
+    least_alike = similarity - SLACK
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roots = textscan.mix(np.arange(1, runs + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        roots = textscan.mix(np.array(numbers, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         for batch in batches:
             node, least = batch.column("node").to_numpy(), _matrix(batch.column("sketch"))
             for root in roots:
@@ -163,32 +185,55 @@ def loose_links(texts: DataFrame, similarity: float, recall: float) -> DataFrame
 
     def with_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = (_matrix(batch.column("sketch")) == _matrix(batch.column("pivot_sketch"))).mean(1) >= similarity - SLACK
-            pairs = {"a": batch.column("pivot"), "b": batch.column("node")}
-            yield pa.RecordBatch.from_pydict(pairs).filter(pa.array(alike))
+            alike = (_matrix(batch.column("sketch")) == _matrix(batch.column("pivot_sketch"))).mean(1)
+            yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in ("key", "node", "pivot")}, "alike": pa.array(alike)})
 
     rows, links = frames.map_batches(texts, first, "key bigint, node bigint"), []
-    for depth in range(1, GREATEST_DEPTH + 1):
+    for depth in itertools.count(1):  # ends where it returns
         sizes = F.count(F.lit(1)).alias("size"), F.min_by("node", F.xxhash64("key", "node")).alias("pivot")
         rows = cut_lineage(rows)
         shared = cut_lineage(rows.join(rows.groupBy("key").agg(*sizes).where("size > 1"), "key"))
         small = shared.where(F.col("size") <= SMALL_BUCKET).select("key", "node").join(texts, "node")
-        links.append(
-            cut_lineage(_by_group(small, "key", lambda t: compare_sketches(t, similarity - SLACK), "a bigint, b bigint").distinct())
-        )
+        links.append(cut_lineage(_by_group(small, "key", lambda t: compare_sketches(t, least_alike), "a bigint, b bigint").distinct()))
         large = shared.where(F.col("size") > SMALL_BUCKET)
         if large.isEmpty():
-            break
+            return links, depth
         large = cut_lineage(large.select("key", "node", "pivot"))
         pivots = texts.select(F.col("node").alias("pivot"), F.col("sketch").alias("pivot_sketch"))
         pivots = large.select("key", "pivot").distinct().join(pivots, "pivot")
         met = large.select("key", "node").join(texts, "node").join(pivots, "key")
-        links.append(cut_lineage(frames.map_batches(met, with_pivot, "a bigint, b bigint").where("a != b").distinct()))
-        rows = frames.map_batches(large.select("key", "node").join(texts, "node"), again, "key bigint, node bigint")
-    out = links[0]
-    for more in links[1:]:
-        out = out.unionByName(more)
-    return out
+        met = cut_lineage(frames.map_batches(met, with_pivot, "key bigint, node bigint, pivot bigint, alike double"))
+        tied = met.where((F.col("alike") >= least_alike) & (F.col("node") != F.col("pivot")))
+        links.append(cut_lineage(tied.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()))
+        others = met.where(F.col("alike") < 1)
+        at_once = (F.count(F.lit(1)) <= SMALL_BUCKET) | (F.avg("alike") >= DENSE)
+        others = cut_lineage(others.select("key", "node").join(others.groupBy("key").agg(at_once.alias("at_once")), "key"))
+        blocks = _blocks(others.where("at_once").select(F.col("key").alias("group"), "node"), BLOCK_SKETCHES)
+        blocks = blocks.select("key", "node").join(texts, "node")
+        links.append(cut_lineage(_by_group(blocks, "key", lambda t: tie_sketches(t, least_alike), "a bigint, b bigint").distinct()))
+        others = others.where("not at_once")
+        if others.isEmpty():
+            return links, depth
+        rows = frames.map_batches(others.select("key", "node").join(texts, "node"), again, "key bigint, node bigint")
+
+
+def loose_links(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Pairs (a, b) that tie all texts together which may be similar; ``texts`` has node and sketch."""
+    links, done, depth = [], 0, USUAL_DEPTH
+    while (runs := runs_needed(similarity, recall, depth)) > done:
+        found, reached = _one_set_of_runs(texts, similarity, range(done + 1, runs + 1))
+        links, done, depth = links + found, runs, max(depth, reached)
+    return reduce(DataFrame.unionByName, links)
+
+
+def _least_tied(node: np.ndarray, alike: np.ndarray) -> np.ndarray:
+    """Per node, the least one that it hangs together with."""
+    label = node.copy()
+    while True:
+        least = np.minimum(label, np.where(alike, label[None, :], np.iinfo(np.int64).max).min(1))
+        if (least == label).all():
+            return label
+        label = least
 
 
 def exact_links(sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -223,13 +268,7 @@ def compare_texts(table: pa.Table, similarity: float) -> dict[str, np.ndarray]:
         alike = exact_links(sets[a:b], similarity)
         # A pair of different blocks only counts what lies between them.
         links[a:b] = (alike & (within[a] | (block[a:b, None] != block[None, a:b]))).sum(1)
-        label = node[a:b].copy()
-        while True:
-            least = np.minimum(label, np.where(alike, label[None, :], np.iinfo(np.int64).max).min(1))
-            if (least == label).all():
-                break
-            label = least
-        root[a:b] = label
+        root[a:b] = _least_tied(node[a:b], alike)
     return {"node": node, "links": links, "root": root}
 
 

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cropcost.llm import (
@@ -57,8 +58,6 @@ def test_rules(docs, texts):
 
 
 def test_cascade_gives_the_same_verdict_in_any_order():
-    import pyarrow as pa
-
     column = pa.array([prose(1, 80), "LOUD " * 80, "x ## " * 80, prose(2, 80)])
     sampled = quality_rules.Cascade(quality_rules.RULES).passes(column)
     ordered = quality_rules.Cascade(quality_rules.RULES[::-1], sample_bytes=0).passes(column)
@@ -117,6 +116,19 @@ def test_near_duplicates(docs, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {c for c, _ in want.values()}
 
 
+def test_near_duplicates_among_texts_of_common_passages(spark, monkeypatch):
+    # Made-up texts of 40 passages, each of which half of all texts have; every text has one near copy.
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 4)
+    draw, rows = random.Random(1), []
+    for i in range(150):
+        words = [f"p{k}v{variant}w{w}" for k in range(40) for variant in [draw.randrange(2)] for w in range(8)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:-24], f"end{i}"]))]
+    scanned = [(i, near_duplicates.sketch(pa.array([t]))[1].tobytes()) for i, t in rows]
+    texts = spark.createDataFrame(scanned, "node bigint, sketch binary")
+    links = {(min(r), max(r)) for r in near_duplicates.loose_links(texts, 0.8, 0.99).collect()}
+    assert sum((2 * i, 2 * i + 1) in links for i in range(150)) >= 0.99 * 150
+
+
 def test_token_counts(docs, texts):
     scores = token_counts.zipf_scores([p.encode() for p in ["▁", "▁the", "e", "rain", "▁rain", "in", "a", "b", "ar", "ley", "▁bar", "é", "éé", "1", "12"]])
     worst, longest = min(scores.values()) - 10 * token_counts.SCORE_UNIT, max(map(len, scores))
