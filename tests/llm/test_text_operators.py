@@ -141,7 +141,7 @@ def test_token_counts(docs, texts):
             best.append(max(ways))
         return -best[-1][1]
 
-    for r in token_counts.count_tokens(docs, scores, longest_word=100_000).collect():
+    for r in token_counts.count_tokens(docs, scores).collect():
         words = VISIBLE.findall(texts[r.doc_id] or "")
         assert (r.n_words, r.n_tokens) == (len(words), sum(split(token_counts.WORD_MARK + w.encode()) for w in words))
 
