@@ -26,8 +26,12 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-
 IPV4 = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 PHONE = r"(?<![0-9])(?:1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+#: Neighbouring numbers with the digits of a card or more, up to where an address, or a date or number with dots or slashes, begins.
+NUMBERS = rf"(?<![0-9])[0-9](?:(?:[ -](?![0-9]+[./][0-9]|{EMAIL}))?[0-9]){{12,}}+"
+#: Where several card numbers could be read, the usual lengths come first.
+CARD_DIGITS = (16, 15, 14, 13, 19, 18, 17)
 DATE = r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])"
-ANY = "|".join((EMAIL, IPV4, PHONE, CARD, DATE))
+ANY = "|".join((EMAIL, IPV4, PHONE, NUMBERS, DATE))
 
 FIRST_DAY, DATE_RADICES = "1900-01-01", (17, 4297)  # 17 * 4297 days are the years 1900 to 2099
 
@@ -150,6 +154,39 @@ def date_pseudonym(text: Column, key: str) -> Column:
     return out
 
 
+def numbers_pseudonym(text: Column, key: str) -> Column:
+    """Neighbouring numbers with the dates, cards and telephone numbers among them replaced.
+
+    Dates come first, then all digits as one card, then cards within them.
+    What is replaced is kept in letters until the end, so that it is not read again.
+    """
+
+    def replaced(text: Column, values: Column, change: Callable[[Column, str], Column]) -> Column:
+        def one(state: Column, value: Column) -> Column:
+            place = F.concat(F.lit("(?<![0-9])"), value, F.lit("(?![0-9])"))
+            return F.regexp_replace(state, place, F.translate(change(value, key), "0123456789", "abcdefghij"))
+
+        return F.aggregate(values, text, one)
+
+    def dates(text: Column) -> Column:
+        found = F.regexp_extract_all(text, F.lit(DATE), 0)
+        real = F.filter(found, lambda d: F.try_to_date(d, "yyyy-MM-dd").between("1900-01-01", "2099-12-31"))
+        return replaced(text, real, date_pseudonym)
+
+    def cards(text: Column) -> Column:
+        inside = [
+            F.regexp_extract_all(text, F.lit(rf"(?<![0-9])(?=([0-9](?:[ -]?[0-9]){{{n - 1}}})(?![0-9]))"), 1) for n in CARD_DIGITS
+        ]
+        whole = F.filter(F.array(text), lambda t: t.rlike(f"^{CARD}$"))
+        valid = F.filter(F.concat(whole, *inside), lambda c: _luhn_sum(_digits(c), 1) % 10 == 0)
+        return replaced(text, valid, card_pseudonym)
+
+    def phones(text: Column) -> Column:
+        return replaced(text, F.regexp_extract_all(text, F.lit(PHONE), 0), phone_pseudonym)
+
+    return F.translate(_let(_let(_let(text, dates), cards), phones), "abcdefghij", "0123456789")
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that ``ANY`` has found."""
 
@@ -161,7 +198,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(IPV4), ipv4_pseudonym(value, key))
         .when(whole(PHONE), phone_pseudonym(value, key))
         .when(whole(DATE), date_pseudonym(value, key))
-        .otherwise(card_pseudonym(value, key))
+        .otherwise(numbers_pseudonym(value, key))
     )
 
 

@@ -194,6 +194,25 @@ def test_pseudonyms(spark):
     assert pseudonyms.pseudonymize(octets, "a key").select("text").distinct().count() == 600
 
 
+def test_pseudonyms_of_neighbouring_numbers(spark):
+    # Numbers and addresses are made up for this test.
+    card, date, phone, mail = "4041 8949 7460 8795", "2024-01-05", "988-555-2485", "12jo@mail8.example.com"
+    plain = card.replace(" ", "")
+    rows = [
+        [card], [date], [phone], [mail], [plain], [plain, " 124"], [card, " 12/27"], ["12 ", card], [date, " ", "2024-02-05"], ["17 ", date, " ", plain],
+        ["12 ", phone, " 1234"], [card, " ", mail], [card, " ", "01/05/2024"], [card, " ", card, " 7"], ["1" * 30000],
+    ]
+    docs = spark.createDataFrame([(i, "".join(r)) for i, r in enumerate(rows)], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in pseudonyms.pseudonymize(docs, "a key").collect()}
+    new = {rows[i][0]: got[i] for i in range(5)}
+    assert all(a != b for a, b in new.items())
+    y, m, d = new[date].split("-")
+    new["01/05/2024"] = f"{m}/{d}/{y}"
+    new["2024-02-05"] = got[8][-10:]
+    assert new["2024-02-05"] != "2024-02-05"
+    assert [got[i] for i in range(len(rows))] == ["".join(new.get(part, part) for part in r) for r in rows]
+
+
 def test_empty_tables(spark, docs):
     none, tests = docs.limit(0), spark.createDataFrame([], "item_id bigint, text string")
     assert near_duplicates.near_duplicates(none).count() == 0
