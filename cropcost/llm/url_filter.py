@@ -13,6 +13,7 @@ before they are joined, so a host with very many pages or links stays one row.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -78,7 +79,8 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float,
     """Personalised PageRank, for several kinds of flow at a time.
 
     ``links`` has (kind, source, target, links), ``seeds`` (kind, host, seed),
-    whose seeds sum to 1 per kind. Returns (kind, host, received): what reaches
+    whose seeds sum to 1 per kind. The flow goes on beyond ``max_steps`` while it
+    reaches new hosts. Returns (kind, host, received): what reaches
     each host over links, without its own seed.
     """
     out = links.groupBy("kind", "source").agg(F.sum("links").alias("out"))
@@ -86,7 +88,7 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float,
         links.join(out, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (F.col("links") / F.col("out")).alias("share"))
     )
     received = seeds.select("kind", "host", F.lit(0.0).alias("received"))
-    for _ in range(max_steps):
+    for number in itertools.count(1):  # ends where it returns
         mass = (1 - damping) * F.coalesce("seed", F.lit(0.0)) + F.coalesce("received", F.lit(0.0))
         scores = received.join(seeds, ["kind", "host"], "full").select("kind", "host", mass.alias("mass"))
         moved = shares.join(scores, ["kind", "host"]).groupBy("kind", F.col("target").alias("host")).agg(
@@ -96,12 +98,13 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float,
             moved.join(received, ["kind", "host"], "full").select(
                 "kind", "host", F.coalesce("next", F.lit(0.0)).alias("received"),
                 F.abs(F.coalesce("next", F.lit(0.0)) - F.coalesce("received", F.lit(0.0))).alias("change"),
+                ((F.col("next") > 0) & (F.coalesce("received", F.lit(0.0)) == 0)).alias("new"),
             )
         )
-        received = step.drop("change")
-        if (step.agg(F.sum("change").alias("change")).first()["change"] or 0.0) < tolerance:
-            break
-    return received
+        received = step.drop("change", "new")
+        last = step.agg(F.sum("change").alias("change"), F.max("new").alias("new")).first()
+        if not last["new"] and (number >= max_steps or (last["change"] or 0.0) < tolerance):
+            return received
 
 
 def host_scores(

@@ -60,3 +60,13 @@ def test_licenses(spark):
     known = (licenses.known_texts(spark, t) for t in (licenses.LICENSES, licenses.NOTICES))
     got = {r.doc_id: (r.license, r.notices) for r in licenses.scan_licenses(docs, *known).collect()}
     assert got == {1: ("MIT", []), 2: (None, ["MIT", "all-rights-reserved"]), 3: (None, []), 4: (None, []), 5: (None, [])}
+
+
+
+def test_distrust_reaches_far_hosts(spark):
+    # Made-up hosts, each linking to the next; the last one is blocked.
+    rows = [(i, f"http://h{i}.com/", f'<a href="http://h{i + 1}.com/">x</a>') for i in range(12)] + [(12, "http://h12.com/", "")]
+    judged = spark.createDataFrame([(f"h{i}.com", "block" if i == 12 else None) for i in range(13)], "host string, verdict string")
+    links = url_filter.host_links(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    scores = url_filter.host_scores(judged, links, tolerance=0.5, max_steps=3).collect()
+    assert {r.host for r in scores if r.distrust > 0} == {f"h{i}.com" for i in range(12)}
