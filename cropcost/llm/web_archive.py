@@ -3,7 +3,7 @@
 Payload bytes are stored once per SHA-256 digest. The exact header block of
 every record is stored apart from them, with the digest of its payload. The
 original records come back by joining the two on the digest, and every payload
-is hashed again as it is read, so a damaged archive fails instead of giving
+and header is hashed again as it is read, so a damaged archive fails instead of giving
 wrong bytes.
 
 Of records with equal payloads of at least ``min_shared`` bytes, the one with
@@ -74,30 +74,42 @@ def write_archive(
     records = records.withColumn("record_type", F.when(repeats, "revisit").otherwise("response")).withColumn(
         "refers_to", F.when(repeats, F.col("holder"))
     )
-    records.select("page_id", "digest", "record_type", "refers_to", _header(captured_at).alias("header")).write.parquet(
-        f"{folder}/headers"
-    )
+    records = records.select("page_id", "digest", "refers_to", _header(captured_at).alias("header"))
+    records.withColumn("header_digest", F.sha2("header", 256)).write.parquet(f"{folder}/headers")
+
+
+def _intact(name: str, digest: str) -> Column:
+    """A binary column, which fails where it does not have its digest."""
+    damaged = F.raise_error(F.concat(F.lit(f"damaged {name} "), F.col(digest))).cast("binary")
+    return F.when(F.sha2(name, 256) == F.col(digest), F.col(name)).otherwise(damaged)
 
 
 def _verified(spark: SparkSession, folder: str) -> DataFrame:
-    payloads = spark.read.parquet(f"{folder}/payloads").select("digest", "payload")
-    intact = F.sha2("payload", 256) == F.col("digest")
-    damaged = F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))).cast("binary")
-    return payloads.withColumn("payload", F.when(intact, F.col("payload")).otherwise(damaged))
+    return spark.read.parquet(f"{folder}/payloads").select("digest", _intact("payload", "digest").alias("payload"))
+
+
+def _field(record: Column, name: str) -> Column:
+    """A field of the WARC header that a record begins with, or null."""
+    head = F.substring_index(record.cast("string"), "\r\n\r\n", 1)
+    return F.nullif(F.regexp_extract(head, rf"\r\n{name}: ([^\r]*)", 1), F.lit(""))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Per record: the size and SHA-1 of its full payload, as read and verified, its type and what it refers to."""
-    facts = _verified(spark, folder).select(
-        "digest", F.length("payload").cast("bigint").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
+    """Per record, as rebuilt: the size and SHA-1 of its full payload, its type and what it refers to."""
+    records = read_records(spark, folder)
+    # The header names the record referred to by a digest of its id.
+    same = _field(F.col("record"), "WARC-Refers-To").eqNullSafe(_record_id(F.col("refers_to"), F.sha2("payload", 256)))
+    refers_to = F.when(same, F.col("refers_to")).otherwise(F.raise_error(F.lit("damaged reference")).cast("bigint"))
+    return records.select(
+        "page_id", F.length("payload").cast("bigint").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"), "record_type",
+        F.when(F.col("record_type") == "revisit", refers_to).alias("refers_to"),
     )
-    headers = spark.read.parquet(f"{folder}/headers").select("page_id", "digest", "record_type", "refers_to")
-    return headers.join(facts, "digest").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Per record: its bytes as in a WARC file, and the full payload, which a revisit has from the record it refers to."""
-    joined = spark.read.parquet(f"{folder}/headers").join(_verified(spark, folder), "digest")
+    headers = spark.read.parquet(f"{folder}/headers").withColumn("header", _intact("header", "header_digest"))
+    joined = headers.join(_verified(spark, folder), "digest").withColumn("record_type", _field(F.col("header"), "WARC-Type"))
     block = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
     record = F.concat("header", block, F.lit(b"\r\n\r\n"))
-    return joined.select("page_id", "record_type", record.alias("record"), "payload")
+    return joined.select("page_id", "record_type", "refers_to", record.alias("record"), "payload")

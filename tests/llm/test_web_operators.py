@@ -4,6 +4,7 @@ import collections
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from cropcost.llm import licenses, url_filter, web_archive
 
@@ -70,3 +71,14 @@ def test_distrust_reaches_far_hosts(spark):
     links = url_filter.host_links(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
     scores = url_filter.host_scores(judged, links, tolerance=0.5, max_steps=3).collect()
     assert {r.host for r in scores if r.distrust > 0} == {f"h{i}.com" for i in range(12)}
+
+
+
+def test_damaged_header_fails(spark, tmp_path):
+    folder, other = str(tmp_path / "archive"), str(tmp_path / "other")
+    web_archive.write_archive(spark.createDataFrame([(1, "u", "text")], "page_id bigint, url string, html string"), folder)
+    headers = spark.read.parquet(f"{folder}/headers")
+    headers.withColumn("header", F.lit(b"WARC/1.1 damaged")).write.parquet(other)
+    spark.read.parquet(other).write.mode("append").parquet(f"{folder}/headers")
+    with pytest.raises(Exception, match="damaged header"):
+        web_archive.read_index(spark, folder).collect()
