@@ -59,15 +59,23 @@ COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER I
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
 }
 
-_COPYRIGHT = r"^ ?(?:copyright\b.*|(?:c|©) .*\b\d{4}\b.*|(?:the )?mit license|all rights reserved)?$"
+#: Words that follow "copyright" in running text, where a notice has a sign, a year or a name.
+_RUNNING = (
+    "also|and|are|disclaimer|doctrines|holders?|if|in|interests?|is|laws?|licenses?|like|line|notices?|of|on|or|owner|owners|ownership"
+    "|patent|permission|resulting|rights?|statement|the|those|to|treaty"
+)
+_COPYRIGHT = rf"^ ?(?:copyright(?! (?:{_RUNNING})\b)(?: .*\b(?:c|©|\d{{4}})(?: .*)?|(?: \S+){{1,8}})|(?:c|©) (?!f r ).*\b\d{{4}}\b.*|(?:the )?mit license|all rights reserved)?$"
+
+
+def _one_spelling(text: Column) -> Column:
+    for one, other in SAME_SPELLING:
+        text = F.replace(text, F.lit(one), F.lit(other))
+    return text
 
 
 def canonical_line(line: Column) -> Column:
     """A line in lower case, with single blanks for punctuation and white space, in one spelling."""
-    out = F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}©]+", " ")
-    for one, other in SAME_SPELLING:
-        out = F.replace(out, F.lit(one), F.lit(other))
-    return F.trim(out)
+    return F.trim(_one_spelling(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}©]+", " ")))
 
 
 def _digest(text: Column) -> Column:
@@ -81,7 +89,8 @@ def _lines(text: Column) -> Column:
 def canonical_text(lines: Column) -> Column:
     """Canonical lines as one text, without copyright lines; null if nothing is left."""
     kept = F.filter(lines, lambda line: ~line.rlike(_COPYRIGHT))
-    return F.nullif(F.array_join(kept, " "), F.lit(""))
+    # Once more, for spellings of two words with a line break between them.
+    return F.nullif(_one_spelling(F.array_join(kept, " ")), F.lit(""))
 
 
 def known_texts(spark: SparkSession, texts: dict[str, str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import collections
 import hashlib
+import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +65,18 @@ def test_licenses(spark):
     assert got == {1: ("MIT", []), 2: (None, ["MIT", "all-rights-reserved"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_license_texts_in_any_line_breaks(spark):
+    def wrapped(paragraph, width):
+        return paragraph if re.search(r"(?i)copyright \(c\)|copyright \[", paragraph) else textwrap.fill(paragraph, width)
+
+    rows = [
+        (f"{name}/{width}", "Copyright 2020 A Made-up Name\n" + "\n\n".join(wrapped(p, width) for p in re.split(r"\n\s*\n", text)))
+        for name, text in licenses.LICENSES.items() for width in (*range(60, 90), 10**6)
+    ]
+    known = (licenses.known_texts(spark, t) for t in (licenses.LICENSES, licenses.NOTICES))
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string").repartition(8), *known).collect()
+    assert collections.Counter(r.doc_id.split("/")[0] for r in got if r.license != r.doc_id.split("/")[0]) == {}
+
 
 def test_distrust_reaches_far_hosts(spark):
     # Made-up hosts, each linking to the next; the last one is blocked.
@@ -73,7 +87,6 @@ def test_distrust_reaches_far_hosts(spark):
     assert {r.host for r in scores if r.distrust > 0} == {f"h{i}.com" for i in range(12)}
 
 
-
 def test_damaged_header_fails(spark, tmp_path):
     folder, other = str(tmp_path / "archive"), str(tmp_path / "other")
     web_archive.write_archive(spark.createDataFrame([(1, "u", "text")], "page_id bigint, url string, html string"), folder)
