@@ -8,6 +8,8 @@ the digest of each of its lines among those of known notices, by hash joins.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,9 @@ NOTICES = {
     "all-rights-reserved": "All rights reserved.",
 }
 
+#: Further entire texts, in files named by their licence.
+TEXT_FOLDER = Path(__file__).parent / "license_texts"
+
 LICENSES = {
     "0BSD": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted.
@@ -57,7 +62,7 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-}
+} | {file.stem: file.read_text(encoding="utf-8") for file in sorted(TEXT_FOLDER.glob("*.txt"))}
 
 #: Words that follow "copyright" in running text, where a notice has a sign, a year or a name.
 _RUNNING = (

@@ -75,6 +75,7 @@ def test_license_texts_in_any_line_breaks(spark):
     ]
     known = (licenses.known_texts(spark, t) for t in (licenses.LICENSES, licenses.NOTICES))
     got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string").repartition(8), *known).collect()
+    assert {"MIT", "Apache-2.0", "BSD-3-Clause", "ISC", "MPL-2.0", "GPL-3.0"} <= {r.license for r in got}
     assert collections.Counter(r.doc_id.split("/")[0] for r in got if r.license != r.doc_id.split("/")[0]) == {}
 
 
