@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cropcost.config import checkpoint_dir
 from cropcost.llm import (
     decontamination, licenses, near_duplicates, packing, pseudonyms, quality_model, quality_rules, token_counts, url_filter, web_archive,
+    window_packing,
 )
 from cropcost.sources.tables import read_table
 
@@ -35,6 +36,11 @@ def byte_pair_vocabulary(folder: str | None = None) -> str:
         return file.read()
 
 
+def word_vocabulary(folder: str | None = None) -> str:
+    with open(vocabulary_file("word_bpe_49k.json", folder), encoding="utf-8") as file:
+        return file.read()
+
+
 def unigram_scores(folder: str | None = None) -> dict[bytes, int]:
     """The word pieces of a public vocabulary, scored by their order in it."""
     import sentencepiece
@@ -110,6 +116,11 @@ def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(read_table(spark, data_dir, "documents"), byte_pair_vocabulary())
 
 
+def document_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in training sequences that keep the documents' order."""
+    return window_packing.pack_in_order(read_table(spark, data_dir, "documents"), word_vocabulary())
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and unigram tokens of every document."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), unigram_scores())

@@ -32,7 +32,7 @@ def mined(spark, rows):
     return sorted(map(tuple, hard_negatives.mine(df, F.col("vec_id") % 5 == 0).collect()))
 
 
-def test_random_and_clustered_vectors(spark, monkeypatch):
+def test_random_and_clustered_vectors(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(6, 12))
     vectors = [centres[i % 6] * draw.uniform(0.2, 3) + draw.normal(size=12) * 0.05 for i in range(220)]
