@@ -10,164 +10,24 @@ table are parsed once with regular expressions, ``posexplode`` and joins to
 the small atom and prefix tables below; the resulting dimension table is then
 joined back to the facts on the unit string.
 
-The atoms are a subset of the Unified Code for Units of Measure (UCUM),
-restated in its base units (m, s, g, rad, K, C, cd), plus the currency and
-package units that farm budgets use.
+The atoms are those of the Unified Code for Units of Measure (UCUM), plus the
+currency and package units that farm budgets use. ``unit_definitions.txt``
+defines them by each other; here they are restated in base units.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from dataclasses import dataclass
 from functools import lru_cache
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# ----------------------------------------------------------------- constants
-# UCUM definitions, restated in base units (values from the UCUM standard).
-IN_I = 0.0254  # international inch, m
-FT_I = 12 * IN_I
-YD_I = 3 * FT_I
-MI_I = 5280 * FT_I
-FT_US = 1200 / 3937  # US survey foot, m
-IN_US = FT_US / 12
-YD_US = 3 * FT_US
-RD_US = 16.5 * FT_US
-CH_US = 4 * RD_US
-FUR_US = 40 * RD_US
-MI_US = 8 * FUR_US
-ACR_US = 160 * RD_US**2
-GAL_US = 231 * IN_I**3  # m3
-QT_US = GAL_US / 4
-PT_US = QT_US / 2
-GIL_US = PT_US / 4
-FOZ_US = GIL_US / 4
-TBS_US = FOZ_US / 2
-BU_US = 2150.42 * IN_I**3
-PK_US = BU_US / 4
-GR = 64.79891e-3  # grain, g
-LB_AV = 7000 * GR
-OZ_AV = LB_AV / 16
-SCWT_AV = 100 * LB_AV
-LCWT_AV = 112 * LB_AV
-GRAVITY = 9.80665  # standard acceleration of free fall, m/s2
-A_J = 365.25 * 86400  # Julian year, s
-
-LENGTH = {"m": 1}
-AREA = {"m": 2}
-VOLUME = {"m": 3}
-MASS = {"g": 1}
-TIME = {"s": 1}
-FORCE = {"g": 1, "m": 1, "s": -2}
-ENERGY = {"g": 1, "m": 2, "s": -2}
-POWER = {"g": 1, "m": 2, "s": -3}
-NONE: dict[str, int] = {}
-
-# atom: (value in base units, base exponents, metric: takes a prefix)
-ATOMS: dict[str, tuple[float, dict[str, int], bool]] = {
-    # base units
-    "m": (1.0, LENGTH, True),
-    "s": (1.0, TIME, True),
-    "g": (1.0, MASS, True),
-    "rad": (1.0, {"rad": 1}, True),
-    "K": (1.0, {"K": 1}, True),
-    "C": (1.0, {"C": 1}, True),
-    "cd": (1.0, {"cd": 1}, True),
-    # dimensionless
-    "10*": (10.0, NONE, False),
-    "10^": (10.0, NONE, False),
-    "[pi]": (3.141592653589793, NONE, False),
-    "%": (0.01, NONE, False),
-    "[ppth]": (1e-3, NONE, False),
-    "[ppm]": (1e-6, NONE, False),
-    "mol": (6.0221367e23, NONE, True),
-    "sr": (1.0, {"rad": 2}, True),
-    # SI derived
-    "Hz": (1.0, {"s": -1}, True),
-    "N": (1000.0, FORCE, True),
-    "Pa": (1000.0, {"g": 1, "m": -1, "s": -2}, True),
-    "J": (1000.0, ENERGY, True),
-    "W": (1000.0, POWER, True),
-    "A": (1.0, {"C": 1, "s": -1}, True),
-    "V": (1000.0, {"g": 1, "m": 2, "s": -2, "C": -1}, True),
-    "l": (1e-3, VOLUME, True),
-    "L": (1e-3, VOLUME, True),
-    "ar": (100.0, AREA, True),
-    "t": (1e6, MASS, True),
-    "bar": (1e8, {"g": 1, "m": -1, "s": -2}, True),
-    "eV": (1.60217733e-16, ENERGY, True),
-    "cal": (4184.0, ENERGY, True),
-    "bit": (1.0, NONE, True),
-    "By": (8.0, NONE, True),
-    # time
-    "min": (60.0, TIME, False),
-    "h": (3600.0, TIME, False),
-    "d": (86400.0, TIME, False),
-    "wk": (7 * 86400.0, TIME, False),
-    "a": (A_J, TIME, False),
-    "a_j": (A_J, TIME, False),
-    "mo": (A_J / 12, TIME, False),
-    "mo_j": (A_J / 12, TIME, False),
-    # international customary length and area
-    "[in_i]": (IN_I, LENGTH, False),
-    "[ft_i]": (FT_I, LENGTH, False),
-    "[yd_i]": (YD_I, LENGTH, False),
-    "[mi_i]": (MI_I, LENGTH, False),
-    "[sin_i]": (IN_I**2, AREA, False),
-    "[sft_i]": (FT_I**2, AREA, False),
-    "[syd_i]": (YD_I**2, AREA, False),
-    "[cin_i]": (IN_I**3, VOLUME, False),
-    "[cft_i]": (FT_I**3, VOLUME, False),
-    "[cyd_i]": (YD_I**3, VOLUME, False),
-    # US survey length and area
-    "[ft_us]": (FT_US, LENGTH, False),
-    "[in_us]": (IN_US, LENGTH, False),
-    "[yd_us]": (YD_US, LENGTH, False),
-    "[rd_us]": (RD_US, LENGTH, False),
-    "[ch_us]": (CH_US, LENGTH, False),
-    "[fur_us]": (FUR_US, LENGTH, False),
-    "[mi_us]": (MI_US, LENGTH, False),
-    "[acr_us]": (ACR_US, AREA, False),
-    "[srd_us]": (RD_US**2, AREA, False),
-    "[smi_us]": (MI_US**2, AREA, False),
-    # US volumes
-    "[gal_us]": (GAL_US, VOLUME, False),
-    "[bbl_us]": (42 * GAL_US, VOLUME, False),
-    "[qt_us]": (QT_US, VOLUME, False),
-    "[pt_us]": (PT_US, VOLUME, False),
-    "[gil_us]": (GIL_US, VOLUME, False),
-    "[foz_us]": (FOZ_US, VOLUME, False),
-    "[fdr_us]": (FOZ_US / 8, VOLUME, False),
-    "[tbs_us]": (TBS_US, VOLUME, False),
-    "[tsp_us]": (TBS_US / 3, VOLUME, False),
-    "[cup_us]": (16 * TBS_US, VOLUME, False),
-    "[bu_us]": (BU_US, VOLUME, False),
-    "[pk_us]": (PK_US, VOLUME, False),
-    "[dqt_us]": (PK_US / 8, VOLUME, False),
-    "[dpt_us]": (PK_US / 16, VOLUME, False),
-    # avoirdupois mass
-    "[gr]": (GR, MASS, False),
-    "[lb_av]": (LB_AV, MASS, False),
-    "[oz_av]": (OZ_AV, MASS, False),
-    "[dr_av]": (OZ_AV / 16, MASS, False),
-    "[scwt_av]": (SCWT_AV, MASS, False),
-    "[lcwt_av]": (LCWT_AV, MASS, False),
-    "[ston_av]": (20 * SCWT_AV, MASS, False),
-    "[lton_av]": (20 * LCWT_AV, MASS, False),
-    "[stone_av]": (14 * LB_AV, MASS, False),
-    # force, energy and power in customary units
-    "[lbf_av]": (LB_AV * GRAVITY, FORCE, False),
-    "[Btu]": (1054.35 * 1000, ENERGY, False),
-    "[HP]": (550 * FT_I * LB_AV * GRAVITY, POWER, False),
-    # farm-budget units: currency and packages are dimensions of their own
-    "us$": (1.0, {"us$": 1}, False),
-    "each": (1.0, NONE, False),
-    "thou": (1000.0, NONE, False),
-    "bag": (1.0, {"bag": 1}, False),
-    "bale": (1.0, {"bale": 1}, False),
-    "box": (1.0, {"box": 1}, False),
-    "hive": (1.0, {"hive": 1}, False),
-    "unit": (1.0, {"unit": 1}, False),
-}
+#: What the standard measures everything in.
+BASE_ATOMS = ("m", "s", "g", "rad", "K", "C", "cd")
 
 # UCUM prefixes and their factors.
 PREFIXES: dict[str, float] = {
@@ -186,49 +46,136 @@ UNIT_ALIASES = (
     ("h/100.[acr_us]", "h/[acr_us]", 0.01),
 )
 
-_TOKEN = r"[./]?(\{[^}]*\}|[^./{}]+)"
+#: A term with the sign before it; what stands in square brackets belongs to an atom's name.
+_TOKEN = r"[./]?(\{[^}]*\}|(?:\[[^\]]*\]|[^./{}\[])+)"
 _TERM = r"^(.*?)([+-]?[0-9]+)?$"
 
+
+# ----------------------------------------------------------------- definitions
+
+@dataclass(frozen=True)
+class Definition:
+    """An atom as ``value`` times ``unit``; base atoms and nonlinear ones have no unit."""
+
+    value: float | None
+    unit: str | None
+    metric: bool
+
+
+@dataclass(frozen=True)
+class Atom:
+    """An atom in base atoms; ``factor`` and ``dims`` are None where it has no fixed ratio to them."""
+
+    factor: float | None
+    dims: dict[str, int] | None
+    metric: bool
+
+
+def read_definitions(text: str) -> dict[str, Definition]:
+    """The atoms that a definition file lists, in its order."""
+    found = {atom: Definition(1.0, None, True) for atom in BASE_ATOMS}
+    for line in text.splitlines():
+        if not line or line.startswith("#"):
+            continue
+        names, _, rest = line.partition(" = ")
+        value, *more = rest.split()
+        family = more.pop()[1:].split(",") if more and more[-1].startswith("@") else [""]
+        metric = "metric" in more
+        for member in family:
+            for name in names.split(","):
+                if value in ("base", "nonlinear"):
+                    made = Definition(1.0 if value == "base" else None, None, metric)
+                else:
+                    made = Definition(float(value), more[0].replace("@", member), metric)
+                name = name.replace("@", member)
+                if name in found:
+                    raise ValueError(f"{name} is defined twice")
+                found[name] = made
+    return found
+
+
+def _split_term(term: str, known: dict[str, Definition]) -> tuple[float, str | None, int]:
+    """A term of a definition as prefix value or number, atom, and exponent."""
+    if term.isdigit():
+        return float(term), None, 1
+    name, exponent = re.match(_TERM, term).groups()
+    if name in known:
+        return 1.0, name, int(exponent or 1)
+    for length in (1, 2):
+        atom = name[length:]
+        if name[:length] in PREFIXES and atom in known and known[atom].metric:
+            return PREFIXES[name[:length]], atom, int(exponent or 1)
+    raise ValueError(f"no unit: {term}")
+
+
+def close_definitions(definitions: dict[str, Definition]) -> dict[str, Atom]:
+    """Every atom in base atoms, by substituting definitions until nothing else is left."""
+    closed: dict[str, Atom] = {}
+
+    def close(name: str, above: tuple[str, ...]) -> Atom:
+        if name in above:
+            raise ValueError("defined by itself: " + " -> ".join([*above, name]))
+        if name in closed:
+            return closed[name]
+        own = definitions[name]
+        factor, dims = own.value, None if own.value is None else {name: 1}
+        if own.unit is not None:
+            dims = {}
+            for token in re.finditer(_TOKEN, own.unit):
+                number, atom, exponent = _split_term(token[1], definitions)
+                exponent *= -1 if token[0].startswith("/") else 1
+                part = close(atom, (*above, name)) if atom else Atom(1.0, {}, False)
+                if part.factor is None:
+                    raise ValueError(f"{name} is defined by {atom}, which has no fixed ratio")
+                factor *= (number * part.factor) ** exponent
+                for base, power in part.dims.items():
+                    dims[base] = dims.get(base, 0) + power * exponent
+            dims = {base: power for base, power in dims.items() if power}
+        closed[name] = Atom(factor, dims, own.metric)
+        return closed[name]
+
+    for name in definitions:
+        close(name, ())
+    return closed
+
+
+@lru_cache(maxsize=1)
+def atoms() -> dict[str, Atom]:
+    """All atoms that units may be written in."""
+    text = resources.files(__package__).joinpath("unit_definitions.txt").read_text(encoding="utf-8")
+    return close_definitions(read_definitions(text))
+
+
+def atom_table(spark: SparkSession) -> DataFrame:
+    """One row per atom: atom, factor, dims and metric."""
+    rows = [(name, a.factor, a.dims, a.metric) for name, a in atoms().items()]
+    return spark.createDataFrame(rows, "atom string, factor double, dims map<string,int>, metric boolean")
+
+
 # ----------------------------------------------------------------- lookups
-# The atom, prefix and alias tables are small constants, so they enter the
-# plan as map literals: a term resolves by a map lookup inside a projection,
-# with no join and no shuffle.
+# The atoms, prefixes and aliases are constants, so they enter the plan as
+# maps: a term resolves by a lookup inside a projection, with no join and no
+# shuffle. They are written as JSON, which the optimizer turns into one literal.
 
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _sql_double(value) -> str:
-    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST({float(value)!r} AS DOUBLE)"
-
-
-def _sql_dims(dims: dict[str, int]) -> str:
-    if not dims:
-        return "CAST(map() AS MAP<STRING, INT>)"
-    return "map(" + ", ".join(f"{_sql_text(k)}, {int(v)}" for k, v in dims.items()) + ")"
-
-
-@lru_cache(maxsize=None)
-def _atom_map_sql(metric_only: bool) -> str:
-    entries = [
-        f"{_sql_text(atom)}, named_struct('f', {_sql_double(factor)}, 'd', {_sql_dims(dims)})"
-        for atom, (factor, dims, metric) in ATOMS.items()
-        if metric or not metric_only
-    ]
-    return "map(" + ", ".join(entries) + ")"
+    return f"CAST({float(value)!r} AS DOUBLE)"
 
 
 @lru_cache(maxsize=None)
-def _prefix_map_sql() -> str:
-    return "map(" + ", ".join(f"{_sql_text(p)}, {_sql_double(f)}" for p, f in PREFIXES.items()) + ")"
+def _atom_json(metric_only: bool) -> str:
+    return json.dumps({n: {"f": a.factor, "d": a.dims} for n, a in atoms().items() if a.metric or not metric_only})
 
 
 def _atom_map(metric_only: bool) -> Column:
-    return F.expr(_atom_map_sql(metric_only))
+    return F.from_json(F.lit(_atom_json(metric_only)), "map<string,struct<f:double,d:map<string,int>>>")
 
 
 def _prefix_map() -> Column:
-    return F.expr(_prefix_map_sql())
+    return F.from_json(F.lit(json.dumps(PREFIXES)), "map<string,double>")
 
 
 def _alias_map(aliases) -> Column:
@@ -285,6 +232,8 @@ def parse_terms(text: Column) -> Column:
 
 def unit_status(text: Column, terms: Column) -> Column:
     rebuilt = F.array_join(F.transform(terms, lambda t: t["token"]), "") == text
+    # All terms but the first need a sign before them, and no unit begins with a dot.
+    rebuilt &= F.forall(F.slice(terms, 2, 1 << 30), lambda t: t["token"].rlike("^[./]")) & ~text.startswith(".")
     return (
         F.when(text.rlike(r"[()]"), F.lit("unsupported"))
         .when(rebuilt & F.forall(terms, lambda t: t["resolved"]), F.lit("ok"))
@@ -337,7 +286,7 @@ def canonical(text: Column, terms: Column, alias_factor: Column) -> Column:
     factor = alias_factor * F.aggregate(
         terms,
         F.lit(1.0),
-        lambda acc, t: acc * F.pow(t["factor"] * F.coalesce(t["atom_factor"], F.lit(1.0)), t["exponent"]),
+        lambda acc, t: acc * F.pow(t["factor"] * F.when(t["atom"].isNull(), 1.0).otherwise(t["atom_factor"]), t["exponent"]),
     )
     empty = F.create_map().cast("map<string,int>")
     dims = F.aggregate(
@@ -350,7 +299,8 @@ def canonical(text: Column, terms: Column, alias_factor: Column) -> Column:
         ),
     )
     dims = F.map_filter(dims, lambda k, v: v != 0)
-    ok = status == "ok"
+    # An atom without a fixed ratio leaves the whole unit without factor and dimension.
+    ok = (status == "ok") & factor.isNotNull()
     key = F.array_join(
         F.transform(F.array_sort(F.map_entries(dims)), lambda e: F.concat(e["key"], F.lit(":"), e["value"].cast("string"))),
         ",",

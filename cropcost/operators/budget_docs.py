@@ -94,26 +94,22 @@ def migration_files(costs: DataFrame, amounts: DataFrame) -> dict[str, DataFrame
 def labor_hours_append(amounts: DataFrame, sheet: DataFrame, states: DataFrame) -> DataFrame:
     """Append labor hours as occupation-coded lines to the default budgets.
 
-    ``sheet``: state (name), crop, machine_h, other_h; crops in old spellings
-    join the budgets of their current name, a crop listed twice counts once,
-    and crops without a budget are left out. Machine hours
-    become 'oes452091' and other hours 'oes452092', in hours, appended to the
-    'default' budget of that state and crop; existing lines stay as they are.
+    ``sheet``: state (name), crop, machine_h, other_h. Each of its rows gives
+    two lines, in hours: machine hours as 'oes452091' and other hours as
+    'oes452092'. They join the 'default' budget of that state and crop, old
+    spellings of crops under the current name, and a crop without a budget gets
+    one. Repeated rows and rows without hours are kept; existing lines stay.
     """
     names = states.groupBy("state").agg(F.min("state_abbr").alias("abbr"))
-    per_crop = sheet.join(names, "state").groupBy(F.col("abbr").alias("state"), crop_and(crop_alias(F.col("crop"))).alias("crop")).agg(
-        F.max("machine_h").alias("machine_h"), F.max("other_h").alias("other_h")
-    )
-    budgets = amounts.select(F.col("location").alias("state"), "crop").distinct()
-    hours = per_crop.join(budgets, ["state", "crop"], "left_semi").unpivot(
-        ["state", "crop"], ["machine_h", "other_h"], "kind", "amount"
-    ).where(F.col("amount").isNotNull())
-    code = F.when(F.col("kind") == "machine_h", F.lit("oes452091")).otherwise(F.lit("oes452092"))
+    hours = sheet.join(names, "state").select(F.col("abbr").alias("state"), crop_and(crop_alias(F.col("crop"))).alias("crop"), F.inline(F.array(
+        F.struct(F.lit("oes452091").alias("code"), F.col("machine_h").alias("amount")),
+        F.struct(F.lit("oes452092").alias("code"), F.col("other_h").alias("amount")),
+    )))
     labor = hours.select(
         F.lit(None).cast("long").alias("doc_id"),
         F.lit("default").alias("budget"),
         "crop",
-        code.alias("item"),
+        F.col("code").alias("item"),
         F.col("state").alias("location"),
         F.lit("h").alias("unit"),
         F.col("amount").cast("double").alias("amount"),

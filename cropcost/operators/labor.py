@@ -80,7 +80,8 @@ def wage_trend(wages: DataFrame) -> DataFrame:
 
 def trend_projection(wages: DataFrame, states: DataFrame, first_year: int = 2005, last_year: int = 2030) -> DataFrame:
     """Wage trends evaluated for every state, labor type and year; states
-    without a fit of their own use the fit pooled over all states.
+    without a fit of their own use the fit pooled over all states. A labor
+    type without any known pay has null values.
 
     ``states``: one column state_fips. The state list is the fixed state
     dimension (one row per state), so it is broadcast; the pooled fits are
@@ -93,7 +94,8 @@ def trend_projection(wages: DataFrame, states: DataFrame, first_year: int = 2005
     )
     # Every state gets every labor type: a product of two dimension-sized
     # tables (states x labor types), not of data rows.
-    grid = pooled.crossJoin(F.broadcast(states.select("state_fips").distinct()))
+    types = wages.select(F.col("industry_code").alias("labor_type")).distinct().join(pooled, "labor_type", "left")
+    grid = types.crossJoin(F.broadcast(states.select("state_fips").distinct()))
     fitted = grid.join(own.select("state_fips", "labor_type", "m", "b"), ["state_fips", "labor_type"], "left")
     years = F.sequence(F.lit(first_year), F.lit(last_year))
     has_own = F.col("m").isNotNull() & F.col("b").isNotNull()

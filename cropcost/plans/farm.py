@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cropcost.config import cut_lineage, dataset_tag, output_path
 from cropcost.functions.text import farm_of_file, first_segment, null_safe_key
-from cropcost.functions.units import unit_dimension, unit_terms, with_conversion
+from cropcost.functions.units import atom_table, unit_dimension, unit_terms, with_conversion
 from cropcost.operators import bom, costing, farm, geography, pricing
 from cropcost.operators import survey as survey_ops
 from cropcost.sources import ingest
@@ -219,6 +219,13 @@ def farm_fuel_outlook(
 
 # ----------------------------------------------------------------- units
 
+def unit_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every defined atom in base atoms, with the number of unit strings in the tables that it occurs in."""
+    terms = unit_terms(vocabulary.table_units(Tables(spark, data_dir))).where(F.col("atom").isNotNull())
+    uses = terms.groupBy("atom").agg(F.count_distinct("unit").alias("uses"))
+    return atom_table(spark).join(uses, "atom", "left").fillna(0, ["uses"])
+
+
 def unit_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms of every unit string in the tables."""
     return unit_terms(vocabulary.table_units(Tables(spark, data_dir)))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cropcost.config import dataset_tag, output_path, streaming_checkpoint
-from cropcost.sources import store
 from cropcost.sources.tables import table_path
 from cropcost.streaming import merge
 
@@ -16,12 +15,12 @@ def price_quote_stream_dedup(spark: SparkSession, data_dir: str, table_root: str
     re-imported copies and keeping first and last load times."""
     tag = dataset_tag(data_dir)
     root = table_root or output_path(spark, "quote_dedup", tag)
-    merge.run_merge_stream(
+    table = merge.run_merge_stream(
         spark, table_path(data_dir, "price_quotes"), root,
         checkpoint or streaming_checkpoint(spark, f"quote_dedup-{dataset_tag(data_dir + root)}"),
-        prepare=lambda s: s, partial=merge.quote_partial, reduce=merge.quote_reduce,
+        prepare=lambda s: s, partial=merge.quote_partial, reduce=merge.quote_reduce, keys=merge.QUOTE_KEY,
     )
-    return merge.deduplicated_quotes(store.read_latest(spark, root))
+    return merge.deduplicated_quotes(table)
 
 
 def survey_stream_ingest(spark: SparkSession, data_dir: str, table_root: str | None = None,
@@ -30,9 +29,9 @@ def survey_stream_ingest(spark: SparkSession, data_dir: str, table_root: str | N
     commodity and unit current."""
     tag = dataset_tag(data_dir)
     root = table_root or output_path(spark, "survey_price_stream", tag)
-    merge.run_merge_stream(
+    table = merge.run_merge_stream(
         spark, table_path(data_dir, "survey_records"), root,
         checkpoint or streaming_checkpoint(spark, f"survey_price_stream-{dataset_tag(data_dir + root)}"),
-        prepare=merge.survey_prepare, partial=merge.survey_partial, reduce=merge.survey_reduce,
+        prepare=merge.survey_prepare, partial=merge.survey_partial, reduce=merge.survey_reduce, keys=merge.PRICE_KEY,
     )
-    return merge.survey_averages(store.read_latest(spark, root))
+    return merge.survey_averages(table)

@@ -1,7 +1,7 @@
 """Streaming merges into versioned tables.
 
 Each job reads its input table as a file stream and, per micro-batch,
-merges a partial aggregate of the batch into a versioned table (see
+merges a partial aggregate of the batch into a keyed table (see
 ``cropcost.sources.store``). Version ``n + 1`` is always built from version
 ``n`` and batch ``n``: when a batch is replayed after a failure, the same
 version is rewritten from the same inputs, so no row is counted twice and
@@ -18,6 +18,7 @@ from cropcost.operators.budget_docs import current_documents
 from cropcost.sources import store
 
 QUOTE_KEY = ("source_file", "material", "location", "year", "price", "unit")
+PRICE_KEY = ("location", "commodity", "unit")
 
 
 def stream_location(source: str, files: list[str]) -> tuple[str, str | None]:
@@ -39,12 +40,13 @@ def run_merge_stream(
     prepare,
     partial,
     reduce,
+    keys,
     files_per_batch: int = 100,
-) -> None:
+) -> DataFrame:
     """Stream the Parquet files at ``source`` through ``prepare`` (stateless)
     and merge each batch's ``partial`` into the table with ``reduce``.
-    Runs until every available file is processed, then stops. Each merge
-    rewrites the table, so batches are many files wide."""
+    Runs until every available file is processed, then stops and returns the
+    table. A merge rewrites the buckets of the keys that the batch has."""
     batch_view = spark.read.parquet(source)
     reader = spark.readStream.schema(batch_view.schema).option("maxFilesPerTrigger", files_per_batch)
     folder, name = stream_location(source, batch_view.inputFiles())
@@ -53,7 +55,7 @@ def run_merge_stream(
     stream = reader.parquet(folder)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        store.merge_into(spark, table_root, partial(batch), reduce, version=batch_id + 1)
+        store.merge_into(spark, table_root, partial(batch), reduce, keys, version=batch_id + 1)
 
     query = (
         prepare(stream).writeStream.foreachBatch(merge_batch)
@@ -62,6 +64,9 @@ def run_merge_stream(
         .start()
     )
     query.awaitTermination()
+    table = store.read_latest(spark, table_root)
+    # Without any file there was no batch, and so no table.
+    return reduce(partial(prepare(batch_view.limit(0)))) if table is None else table
 
 
 # ----------------------------------------------------------------- price quotes
@@ -112,7 +117,7 @@ def survey_partial(batch: DataFrame) -> DataFrame:
 
 
 def survey_reduce(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("location", "commodity", "unit").agg(
+    return parts.groupBy(*PRICE_KEY).agg(
         F.sum("price_sum").cast("decimal(30,2)").alias("price_sum"),
         F.sum("price_count").alias("price_count"),
     )
