@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pairs = cut_lineage(
         edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    state = None
+    state = (0, None)  # of a graph without edges
     while True:
         new = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if new == state:

@@ -3,13 +3,13 @@
 1. Equal word sequences are grouped first; one text stands for its copies.
 2. Chosen-path join: every text has a sketch of ``COORDINATES`` min-hashes. A
    run splits the texts on randomly chosen coordinates, so that texts with the
-   same value there meet. Buckets of a few texts are compared at once. In larger
-   ones every text is compared with one of them, the pivot. Texts with the
-   same sketch as the pivot are done, since it has met the others for them. If the others
-   are much alike, which splitting would not part, all of them are compared in
-   blocks; else they are split again, until no large bucket is left.
-   Runs are repeated until two texts at the threshold meet with the target
-   recall at the depth that was reached.
+   same value there meet. One shuffle takes every text to its buckets of all
+   runs, and a task then goes on by itself. Small buckets are compared at once.
+   In larger ones every text is compared with one of them, the pivot. If they
+   are much alike, which splitting would not part, texts are compared with all
+   others until those left hang together anyway; else the bucket is split again
+   and again, until no large bucket is left. This is repeated until two texts at
+   the threshold meet with the target recall at the depth that was reached.
 3. Texts that met and look similar form loose groups. Within these, the exact
    similarity of all pairs is computed from the whole texts, in blocks of
    bounded size, and only counts and one link per text leave a block.
@@ -19,10 +19,8 @@ The result has one row per document, so large groups never become pairs of rows.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +36,14 @@ SIMILARITY = 0.8
 RECALL = 0.99
 COORDINATES = 128
 SMALL_BUCKET = 128
-#: Runs are planned for this depth; more follow if buckets had to be split further.
-USUAL_DEPTH = 5
+#: Texts of a bucket that one task takes at once. Larger ones are dealt out in pairs of blocks.
+BUCKET_BLOCK = 16_384
 #: Sketches may differ from the true similarity by so much; the exact comparison follows.
 SLACK = 0.12
 #: From this average agreement with the pivot on, splitting a bucket saves too little.
 DENSE = 0.5
 BLOCK_TEXTS = 1024
-BLOCK_SKETCHES = 512
+BLOCK_BYTES = 8 << 20
 
 _rng = np.random.default_rng(20240229)
 _SALT = _rng.integers(0, 1 << 32, COORDINATES, np.uint32)
@@ -53,7 +51,7 @@ _FACTOR = _rng.integers(0, 1 << 31, COORDINATES, np.uint32) * np.uint32(2) + np.
 _PLACE = _rng.integers(0, 1 << 63, COORDINATES, np.uint64)
 
 
-def runs_needed(similarity: float, recall: float, depth: int = USUAL_DEPTH) -> int:
+def runs_needed(similarity: float, recall: float, depth: int = 1) -> int:
     """How many runs let two texts of this similarity share a bucket at ``depth`` with probability ``recall``."""
     apart = 0.0
     for _ in range(depth):
@@ -99,7 +97,7 @@ def _binary(rows: np.ndarray) -> pa.Array:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, COORDINATES)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, COORDINATES)
 
 
 def split(least: np.ndarray, keys: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +108,15 @@ def split(least: np.ndarray, keys: np.ndarray, similarity: float) -> tuple[np.nd
     return text, textscan.mix(drawn[text, place] + np.uint64(1))
 
 
+def first_buckets(least: np.ndarray, runs: int, similarity: float) -> pa.Array:
+    """The buckets of each text after the first split of every run."""
+    found = [split(least, np.full(len(least), textscan.mix(np.array([run + 1], np.uint64))[0]), similarity) for run in range(runs)]
+    text, key = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(text, kind="stable")
+    bounds = np.searchsorted(text[order], np.arange(len(least) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, key[order].view(np.int64))
+
+
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of whole groups from batches that are sorted by ``key``; small groups come several at a time."""
     held: list[pa.RecordBatch] = []
@@ -138,102 +145,103 @@ def _by_group(rows: DataFrame, key: str, run: Callable[[pa.Table], dict[str, np.
     return frames.map_batches(rows.repartition(key).sortWithinPartitions(key), each, schema)
 
 
-def compare_sketches(table: pa.Table, least_alike: float) -> dict[str, np.ndarray]:
-    """Pairs within small buckets whose sketches agree enough; each text names at most one partner per distance."""
-    key, node = table["key"].to_numpy(), table["node"].to_numpy()
-    least = _matrix(table["sketch"].combine_chunks())
-    pairs, distance = [], 1
+def _pairs_in_small_buckets(least: np.ndarray, key: np.ndarray, text: np.ndarray, least_alike: float) -> np.ndarray:
+    """Pairs of texts that share a bucket and whose sketches agree enough; ``key`` is sorted."""
+    pairs, distance = [np.zeros((0, 2), np.int64)], 1
     while len(at := np.flatnonzero(key[distance:] == key[:-distance])):
         for part in np.array_split(at, len(at) // 65536 + 1):
-            alike = (least[part] == least[part + distance]).mean(1) >= least_alike
-            pairs.append(np.stack([node[part[alike]], node[part[alike] + distance]], 1))
+            a, b = text[part], text[part + distance]
+            alike = (least[a] == least[b]).mean(1) >= least_alike
+            pairs.append(np.stack([a[alike], b[alike]], 1))
         distance += 1
-    found = np.unique(np.concatenate([np.zeros((0, 2), node.dtype), *pairs]), axis=0)
-    return {"a": found[:, 0], "b": found[:, 1]}
+    return np.concatenate(pairs)
 
 
-def tie_sketches(table: pa.Table, least_alike: float) -> dict[str, np.ndarray]:
-    """Per text of each block or pair of blocks, the least text that agreeing sketches tie it to."""
-    key, node = table["key"].to_numpy(), table["node"].to_numpy()
-    least, root = _matrix(table["sketch"].combine_chunks()), node.copy()
-    edges = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-    for a, b in zip(edges, np.append(edges[1:], len(key)), strict=True):
-        agree = np.zeros((b - a, b - a), np.uint8)
-        for values in np.ascontiguousarray(least[a:b].T):
-            agree += values[:, None] == values[None, :]
-        root[a:b] = _least_tied(node[a:b], agree >= least_alike * COORDINATES)
-    tied = root != node
-    return {"a": root[tied], "b": node[tied]}
-
-
-def _one_set_of_runs(texts: DataFrame, similarity: float, numbers: range) -> tuple[list[DataFrame], int]:
-    """The links that some runs find, and how often their texts were split."""
-    least_alike = similarity - SLACK
-
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roots = textscan.mix(np.array(numbers, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        for batch in batches:
-            node, least = batch.column("node").to_numpy(), _matrix(batch.column("sketch"))
-            for root in roots:
-                text, key = split(least, np.full(len(node), root), similarity)
-                yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "node": node[text]})
-
-    def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text, key = split(_matrix(batch.column("sketch")), batch.column("key").to_numpy().view(np.uint64), similarity)
-            yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "node": batch.column("node").to_numpy()[text]})
-
-    def with_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = (_matrix(batch.column("sketch")) == _matrix(batch.column("pivot_sketch"))).mean(1)
-            yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in ("key", "node", "pivot")}, "alike": pa.array(alike)})
-
-    rows, links = frames.map_batches(texts, first, "key bigint, node bigint"), []
-    for depth in itertools.count(1):  # ends where it returns
-        sizes = F.count(F.lit(1)).alias("size"), F.min_by("node", F.xxhash64("key", "node")).alias("pivot")
-        rows = cut_lineage(rows)
-        shared = cut_lineage(rows.join(rows.groupBy("key").agg(*sizes).where("size > 1"), "key"))
-        small = shared.where(F.col("size") <= SMALL_BUCKET).select("key", "node").join(texts, "node")
-        links.append(cut_lineage(_by_group(small, "key", lambda t: compare_sketches(t, least_alike), "a bigint, b bigint").distinct()))
-        large = shared.where(F.col("size") > SMALL_BUCKET)
-        if large.isEmpty():
-            return links, depth
-        large = cut_lineage(large.select("key", "node", "pivot"))
-        pivots = texts.select(F.col("node").alias("pivot"), F.col("sketch").alias("pivot_sketch"))
-        pivots = large.select("key", "pivot").distinct().join(pivots, "pivot")
-        met = large.select("key", "node").join(texts, "node").join(pivots, "key")
-        met = cut_lineage(frames.map_batches(met, with_pivot, "key bigint, node bigint, pivot bigint, alike double"))
-        tied = met.where((F.col("alike") >= least_alike) & (F.col("node") != F.col("pivot")))
-        links.append(cut_lineage(tied.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()))
-        others = met.where(F.col("alike") < 1)
-        at_once = (F.count(F.lit(1)) <= SMALL_BUCKET) | (F.avg("alike") >= DENSE)
-        others = cut_lineage(others.select("key", "node").join(others.groupBy("key").agg(at_once.alias("at_once")), "key"))
-        blocks = _blocks(others.where("at_once").select(F.col("key").alias("group"), "node"), BLOCK_SKETCHES)
-        blocks = blocks.select("key", "node").join(texts, "node")
-        links.append(cut_lineage(_by_group(blocks, "key", lambda t: tie_sketches(t, least_alike), "a bigint, b bigint").distinct()))
-        others = others.where("not at_once")
-        if others.isEmpty():
-            return links, depth
-        rows = frames.map_batches(others.select("key", "node").join(texts, "node"), again, "key bigint, node bigint")
+def _least_tied(n: int, pairs: np.ndarray) -> np.ndarray:
+    """For each of n texts, the first one that pairs tie it to."""
+    label = np.arange(n)
+    a, b = pairs.T
+    while True:
+        least = np.minimum(label[a], label[b])
+        new = label.copy()
+        np.minimum.at(new, label[a], least)
+        np.minimum.at(new, label[b], least)
+        new = np.minimum(new, new[new])
+        if (new == label).all():
+            return label
+        label = new
+
+
+def _ties_of_dense_bucket(least: np.ndarray, text: np.ndarray, least_alike: float) -> np.ndarray:
+    """Pairs that tie all texts of a bucket together which a comparison of all pairs would.
+
+    A text is done once it has been compared with all others. When those that
+    aren't done hang together, no more comparison could tie anything.
+    """
+    own, label, done = least[text], np.arange(len(text)), np.zeros(len(text), bool)
+    pairs, at = [], 0
+    while True:
+        hit = np.flatnonzero((own == own[at]).mean(1) >= least_alike)
+        pairs.append(np.stack([np.full(len(hit), text[at]), text[hit]], 1))
+        label[np.isin(label, label[hit])] = label[at]
+        done[at] = True
+        names, sizes = np.unique(label[~done], return_counts=True)
+        if len(names) < 2:
+            return np.concatenate(pairs)
+        at = int(np.flatnonzero(~done & (label != names[sizes.argmax()]))[0])
+
+
+def ties(least: np.ndarray, key: np.ndarray, similarity: float, recall: float) -> np.ndarray:
+    """Pairs that tie together the texts of each bucket whose sketches agree; row i lies in bucket ``key[i]``, in order."""
+    least_alike, pairs = similarity - SLACK, []
+
+    def visit(key: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Compare what can be compared; returns the rows of buckets that have to be split."""
+        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        sizes = np.diff(np.append(starts, len(key)))
+        small = np.repeat(sizes <= SMALL_BUCKET, sizes)
+        pairs.append(_pairs_in_small_buckets(least, key[small], text[small], least_alike))
+        left = np.zeros(len(key), bool)
+        for a, n in zip(starts[sizes > SMALL_BUCKET], sizes[sizes > SMALL_BUCKET], strict=True):
+            own = text[a : a + n]
+            pivot = own[n // 2]
+            alike = (least[own] == least[pivot]).mean(1)
+            if alike.mean() >= DENSE:
+                pairs.append(_ties_of_dense_bucket(least, own, least_alike))
+                continue
+            hit = own[alike >= least_alike]
+            pairs.append(np.stack([np.full(len(hit), pivot), hit], 1))
+            # Texts with the same sketch as the pivot are done, since it has met the others for them.
+            left[a : a + n] = alike < 1
+        return key[left], text[left]
+
+    large = visit(key, np.arange(len(key)))
+    run, depth = 0, 1
+    while len(large[0]) and run < runs_needed(similarity, recall, depth):
+        run += 1
+        rows, reached = (textscan.mix(large[0] + np.uint64(run)), large[1]), 0
+        while len(rows[0]):
+            reached += 1
+            at, new = split(least[rows[1]], rows[0], similarity)
+            text = rows[1][at]
+            order = np.lexsort((text, new))
+            rows = visit(new[order], text[order])
+        depth = max(depth, reached)
+    return np.concatenate(pairs)
 
 
 def loose_links(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Pairs (a, b) that tie all texts together which may be similar; ``texts`` has node and sketch."""
-    links, done, depth = [], 0, USUAL_DEPTH
-    while (runs := runs_needed(similarity, recall, depth)) > done:
-        found, reached = _one_set_of_runs(texts, similarity, range(done + 1, runs + 1))
-        links, done, depth = links + found, runs, max(depth, reached)
-    return reduce(DataFrame.unionByName, links)
+    """Pairs (a, b) that tie all texts together which may be similar; ``texts`` has node, sketch and keys."""
 
+    def compare(table: pa.Table) -> dict[str, np.ndarray]:
+        node, key = table["node"].to_numpy(), table["key"].to_numpy().view(np.uint64)
+        label = _least_tied(len(node), ties(_matrix(table["sketch"].combine_chunks()), key, similarity, recall))
+        tied = node[label] != node
+        return {"a": node[label][tied], "b": node[tied]}
 
-def _least_tied(node: np.ndarray, alike: np.ndarray) -> np.ndarray:
-    """Per node, the least one that it hangs together with."""
-    label = node.copy()
-    while True:
-        least = np.minimum(label, np.where(alike, label[None, :], np.iinfo(np.int64).max).min(1))
-        if (least == label).all():
-            return label
-        label = least
+    rows = texts.select(F.explode("keys").alias("group"), "node")
+    met = _blocks(rows.withColumn("bytes", F.lit(0)), BUCKET_BLOCK).select("key", "node").join(texts.select("node", "sketch"), "node")
+    return _by_group(met, "key", compare, "a bigint, b bigint")
 
 
 def exact_links(sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -259,29 +267,34 @@ def exact_links(sets: list[np.ndarray], similarity: float) -> np.ndarray:
 
 def compare_texts(table: pa.Table, similarity: float) -> dict[str, np.ndarray]:
     """Per text of each group or pair of blocks: its links, and the least text it hangs together with."""
-    key, node, block, within = (table[c].to_numpy() for c in ("key", "node", "block", "within"))
-    _, _, _, shingles, bounds = _shingles(table["text"].combine_chunks())
-    sets = [np.unique(shingles[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+    key, node, block, within, whole = (table[c].to_numpy() for c in ("key", "node", "block", "within", "whole"))
     links, root = np.zeros(len(node), np.int64), node.copy()
     edges = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
     for a, b in zip(edges, np.append(edges[1:], len(key)), strict=True):
-        alike = exact_links(sets[a:b], similarity)
+        sets = []
+        for part in textscan.chunks(iter(table.slice(a, b - a).select(["text"]).combine_chunks().to_batches()), "text"):
+            *_, shingles, bounds = _shingles(part.column("text"))
+            sets += [np.unique(shingles[x:y]) for x, y in zip(bounds, bounds[1:], strict=False)]
+        alike = exact_links(sets, similarity)
         # A pair of different blocks only counts what lies between them.
         links[a:b] = (alike & (within[a] | (block[a:b, None] != block[None, a:b]))).sum(1)
-        root[a:b] = _least_tied(node[a:b], alike)
-    return {"node": node, "links": links, "root": root}
+        root[a:b] = node[a:b][_least_tied(b - a, np.argwhere(np.triu(alike)))]
+    return {"node": node, "links": links, "root": root, "whole": whole}
 
 
-def _blocks(members: DataFrame, block_texts: int) -> DataFrame:
-    """Deal (group, node) out to keys under which every two texts of a group meet exactly once, apart from their own block."""
-    sizes = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block_texts).cast("int").alias("blocks"))
-    dealt = members.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+def _blocks(members: DataFrame, block_texts: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Deal (group, node, bytes) out to keys under which every two texts of a group meet exactly once, apart from their own
+    block. Groups of one are left out."""
+    parts = F.greatest(F.ceil(F.count(F.lit(1)) / block_texts), F.ceil(F.sum("bytes") / block_bytes), F.lit(1))
+    sizes = members.groupBy("group").agg(parts.cast("int").alias("blocks"), F.count(F.lit(1)).alias("members"))
+    dealt = members.join(sizes.where("members > 1").drop("members"), "group")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     others = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least("block", o).alias("x"), F.greatest("block", o).alias("y"))
     )
-    met = dealt.select("group", "node", "block", F.explode(others).alias("pair"))
+    met = dealt.select("group", "node", "block", "blocks", F.explode(others).alias("pair"))
     within = (F.col("pair.x") == F.col("pair.y")).alias("within")
-    return met.select("node", "block", within, F.xxhash64("group", "pair.x", "pair.y").alias("key"))
+    return met.select("node", "block", within, (F.col("blocks") == 1).alias("whole"), F.xxhash64("group", "pair.x", "pair.y").alias("key"))
 
 
 def near_duplicates(
@@ -302,29 +315,38 @@ def near_duplicates(
     """
     source = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
 
+    # Buckets that a pair misses here are lost to all that follows, so few may be.
+    runs = runs_needed(similarity, 1 - (1 - recall) / 10)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in textscan.chunks(batches, "text"):
             digests, least = sketch(batch.column("text"))
             yield pa.RecordBatch.from_pydict({
-                "id": batch.column("id"), "d1": digests[:, 0].view(np.int64), "d2": digests[:, 1].view(np.int64), "sketch": _binary(least),
+                "id": batch.column("id"), "d1": digests[:, 0].view(np.int64), "d2": digests[:, 1].view(np.int64),
+                "bytes": np.diff(textscan.texts_of(batch.column("text")).starts), "sketch": _binary(least.astype(np.uint8)),
+                "keys": first_buckets(least, runs, similarity),
             })
 
-    scanned = cut_lineage(frames.map_batches(source, scan, "id bigint, d1 bigint, d2 bigint, sketch binary"))
-    copies = cut_lineage(
-        scanned.groupBy("d1", "d2").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("n_copies"), F.first("sketch").alias("sketch"))
-    )
-    worded = copies.where("d2 != 0").select("node", "sketch")
-    groups = connected_components(loose_links(worded, similarity, recall)).select(F.col("component").alias("group"), "node")
-    dealt = cut_lineage(_blocks(groups, block_texts))
+    kinds = "id bigint, d1 bigint, d2 bigint, bytes bigint, sketch binary, keys array<bigint>"
+    scanned = cut_lineage(frames.map_batches(source, scan, kinds))
+    same = F.min("id").alias("node"), F.count(F.lit(1)).alias("n_copies")
+    copies = cut_lineage(scanned.groupBy("d1", "d2").agg(*same))
+    texts = scanned.join(copies.where("d2 != 0").select(F.col("node").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    texts = cut_lineage(texts.select(F.col("id").alias("node"), "bytes", "sketch", "keys"))
+    groups = connected_components(loose_links(texts, similarity, recall)).select(F.col("component").alias("group"), "node")
+    dealt = cut_lineage(_blocks(groups.join(texts.select("node", "bytes"), "node"), block_texts))
     texts = source.join(dealt.select(F.col("node").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
     compared = cut_lineage(
         _by_group(
             dealt.join(texts.withColumnRenamed("id", "node"), "node"), "key",
-            lambda t: compare_texts(t, similarity), "node bigint, links bigint, root bigint",
+            lambda t: compare_texts(t, similarity), "node bigint, links bigint, root bigint, whole boolean",
         )
     )
     links = compared.groupBy("node").agg(F.sum("links").alias("n_links"))
-    classes = connected_components(compared.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    # Groups of one block are settled; in larger ones, what hangs together in each pair of blocks is tied together.
+    settled = compared.where("whole").select("node", F.col("root").alias("component"))
+    others = compared.where("not whole").select(F.col("node").alias("a"), F.col("root").alias("b"))
+    classes = settled.unionByName(connected_components(others))
     facts = copies.select("d1", "d2", "node", "n_copies").join(links, "node", "left").join(classes, "node", "left")
     return scanned.select("id", "d1", "d2").join(facts, ["d1", "d2"]).select(
         F.col("id").alias(doc_id),
@@ -340,5 +362,6 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Rows without id stay.
     """
     found = near_duplicates(docs, doc_id, text, **options)
-    extra = found.where(F.col(doc_id) != F.col("class_id")).select(F.col(doc_id).alias("_extra"))
-    return docs.join(extra, F.col(doc_id) == F.col("_extra"), "left_anti")
+    extra = frames.free_name(docs, "extra")
+    gone = found.where(F.col(doc_id) != F.col("class_id")).select(F.col(doc_id).alias(extra))
+    return docs.join(gone, F.col(doc_id) == F.col(extra), "left_anti")

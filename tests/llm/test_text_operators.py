@@ -15,6 +15,7 @@ import pytest
 from cropcost.llm import (
     decontamination, near_duplicates, packing, pseudonyms, quality_model, quality_rules, token_counts,
 )
+from cropcost.llm.components import connected_components
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 VISIBLE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -123,10 +124,27 @@ def test_near_duplicates_among_texts_of_common_passages(spark, monkeypatch):
     for i in range(150):
         words = [f"p{k}v{variant}w{w}" for k in range(40) for variant in [draw.randrange(2)] for w in range(8)]
         rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:-24], f"end{i}"]))]
-    scanned = [(i, near_duplicates.sketch(pa.array([t]))[1].tobytes()) for i, t in rows]
-    texts = spark.createDataFrame(scanned, "node bigint, sketch binary")
-    links = {(min(r), max(r)) for r in near_duplicates.loose_links(texts, 0.8, 0.99).collect()}
-    assert sum((2 * i, 2 * i + 1) in links for i in range(150)) >= 0.99 * 150
+    least = near_duplicates.sketch(pa.array([t for _, t in rows]))[1]
+    keys = near_duplicates.first_buckets(least, 7, 0.8).to_pylist()
+    scanned = [(i, near_duplicates._binary(own[None].astype(np.uint8))[0].as_py(), k) for (i, _), own, k in zip(rows, least, keys)]
+    texts = spark.createDataFrame(scanned, "node bigint, sketch binary, keys array<bigint>")
+    for block in (16_384, 40):
+        monkeypatch.setattr(near_duplicates, "BUCKET_BLOCK", block)
+        groups = {r.node: r.component for r in connected_components(near_duplicates.loose_links(texts, 0.8, 0.99)).collect()}
+        assert sum(2 * i in groups and groups[2 * i] == groups.get(2 * i + 1) for i in range(150)) >= 0.99 * 150
+
+
+def test_a_large_group_of_near_copies(spark):
+    # Made-up near copies of one text, in which links cross blocks, and a chain that leads away from it.
+    words = prose(4, 120).split()
+    rows = [" ".join([*words[: i % 100], f"new{i}", *words[i % 100 + 1 :]]) for i in range(300)]
+    rows += [" ".join([*words[9 * i :], *(f"other{k}" for k in range(9 * i))]) for i in range(1, 12)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for t in rows]
+    links = [sum(5 * len(a & b) >= 4 * len(a | b) for b in sets) - 1 for a in sets]
+    got = {r.doc_id: r for r in near_duplicates.near_duplicates(docs, block_texts=70).collect()}
+    assert [got[i].n_links for i in range(len(rows))] == links
+    assert {r.class_id for r in got.values()} == {0}
 
 
 def test_token_counts(docs, texts):
