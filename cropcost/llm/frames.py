@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,3 +71,24 @@ def add_by_texts(
 
 def total_bytes(df: DataFrame, text: str) -> int:
     return df.agg(F.sum(F.octet_length(text)).alias("bytes")).first()["bytes"] or 0
+
+
+def flag_members(df: DataFrame, column: str, members: DataFrame, flag: str) -> DataFrame:
+    """Append ``flag``, which is true for all rows whose ``column`` occurs in the only column of ``members``.
+
+    It may be true for a few others too, more so the more members there are.
+    They are kept as 16 million bits by hash, so what is broadcast has a fixed
+    size, and ``df`` isn't shuffled.
+    """
+    def place(value: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(value), 46)
+
+    def bit(value: Column) -> Column:
+        return F.xxhash64(value).bitwiseAND(F.lit(63)).cast("int")
+
+    word, bits = free_name(df, "word"), free_name(df, "bits")
+    member = F.col(members.columns[0])
+    set_bits = members.select(place(member).alias(word), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit(member)).alias(bits))
+    set_bits = set_bits.groupBy(word).agg(F.bit_or(bits).alias(bits))
+    found = df.withColumn(word, place(F.col(column))).join(F.broadcast(set_bits), word, "left")
+    return found.withColumn(flag, F.coalesce(F.getbit(bits, bit(F.col(column))) == 1, F.lit(False))).drop(word, bits)

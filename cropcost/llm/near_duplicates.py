@@ -329,13 +329,18 @@ def near_duplicates(
 
     kinds = "id bigint, d1 bigint, d2 bigint, bytes bigint, sketch binary, keys array<bigint>"
     scanned = cut_lineage(frames.map_batches(source, scan, kinds))
-    same = F.min("id").alias("node"), F.count(F.lit(1)).alias("n_copies")
-    copies = cut_lineage(scanned.groupBy("d1", "d2").agg(*same))
-    texts = scanned.join(copies.where("d2 != 0").select(F.col("node").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    texts = cut_lineage(texts.select(F.col("id").alias("node"), "bytes", "sketch", "keys"))
+    least = F.struct("id", "bytes", "sketch", "keys")
+    copies = cut_lineage(
+        scanned.groupBy("d1", "d2").agg(F.count(F.lit(1)).alias("n_copies"), F.min_by(least, "id").alias("least")).select(
+            "d1", "d2", "n_copies", F.col("least.id").alias("node"), "least.bytes", "least.sketch", "least.keys"
+        )
+    )
+    texts = copies.where("d2 != 0").select("node", "bytes", "sketch", "keys")
     groups = connected_components(loose_links(texts, similarity, recall)).select(F.col("component").alias("group"), "node")
     dealt = cut_lineage(_blocks(groups.join(texts.select("node", "bytes"), "node"), block_texts))
-    texts = source.join(dealt.select(F.col("node").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
+    members = dealt.select(F.col("node").alias("id")).distinct()
+    texts = frames.flag_members(source, "id", members, "grouped").where("grouped").drop("grouped")
+    texts = texts.join(members, "id", "left_semi").dropDuplicates(["id"])
     compared = cut_lineage(
         _by_group(
             dealt.join(texts.withColumnRenamed("id", "node"), "node"), "key",
@@ -362,6 +367,10 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Rows without id stay.
     """
     found = near_duplicates(docs, doc_id, text, **options)
-    extra = frames.free_name(docs, "extra")
-    gone = found.where(F.col(doc_id) != F.col("class_id")).select(F.col(doc_id).alias(extra))
-    return docs.join(gone, F.col(doc_id) == F.col(extra), "left_anti")
+    extra, flag = frames.free_name(docs, "extra"), frames.free_name(docs, "flag")
+    gone = cut_lineage(found.where(F.col(doc_id) != F.col("class_id")).select(F.col(doc_id).cast("bigint").alias(extra)))
+    # Most documents are known to stay, and only the others are shuffled.
+    named = docs.withColumn(extra, F.col(doc_id).cast("bigint"))
+    flagged = frames.flag_members(named, extra, gone, flag)
+    doubtful = flagged.where(flag).join(gone, extra, "left_anti")
+    return flagged.where(~F.col(flag)).unionByName(doubtful).select(*docs.columns)
