@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from cropcost.config import dataset_tag, output_path
+from cropcost.config import cut_lineage, dataset_tag, output_path
 from cropcost.functions.text import is_readable, readable_double
-from cropcost.operators import edits, exports, regional
+from cropcost.operators import edits, exports, regional, suggestions
 from cropcost.operators import survey as survey_ops
 from cropcost.plans import vocabulary
 from cropcost.sources import ingest
@@ -207,3 +207,43 @@ def regional_yield_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     yields = survey_ops.yield_by_irrigation(survey_ops.annual_cube(t.survey_records))
     return regional.regional_yield_gap(ingest.production_import(t.budget_harvest_lines), yields, t.state_profiles)
+
+
+def name_suggestions(
+    spark: SparkSession, data_dir: str, distance: int = suggestions.GREATEST_DISTANCE, out_dir: str | None = None
+) -> DataFrame:
+    """The nearest known names of every material, unit and crop that is unknown.
+
+    The best suggestions for materials and units are also written as edits,
+    which :func:`read_edits` reads for :func:`vocabulary_edit_batch`.
+    """
+    t = Tables(spark, data_dir)
+
+    def counted(df: DataFrame, kind: str, column: str, number: str) -> DataFrame:
+        named = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("name")).agg(F.count(F.lit(1)).alias(number))
+        return named.select(F.lit(kind).alias("kind"), "name", number)
+
+    used = t.operation_lines.select("material", "unit")
+    for table in (t.price_quotes, t.crop_budget_lines):
+        used = used.unionByName(table.select("material", "unit"))
+    sound = vocabulary.dimension(t).where("status = 'ok'").select(F.col("unit").alias("name"))
+    market = survey_ops.price_averages(survey_ops.commodity_prices(t.survey_records))
+    known_materials = counted(t.material_catalog, "material", "material", "rows")
+    known_crops = counted(market, "crop", "commodity", "rows")
+    known = known_materials.unionByName(counted(t.material_catalog, "unit", "unit", "rows").join(sound, "name", "left_semi")).unionByName(known_crops)
+    unknown = (
+        counted(used, "material", "material", "uses").join(known_materials, "name", "left_anti")
+        .unionByName(counted(used, "unit", "unit", "uses").join(sound, "name", "left_anti"))
+        .unionByName(counted(ingest.production_import(t.crop_budget_lines), "crop", "commodity", "uses").join(known_crops, "name", "left_anti"))
+    )
+    found = cut_lineage(suggestions.suggest_names(cut_lineage(unknown), cut_lineage(known), distance))
+    renames = found.where("best and kind in ('material', 'unit')").select(
+        F.concat(F.lit("replace_"), "kind").alias("kind"), F.col("name").alias("old"), F.col("suggestion").alias("new")
+    )
+    renames.write.mode("overwrite").parquet(out_dir or output_path(spark, "suggested_edits", dataset_tag(data_dir)))
+    return found
+
+
+def read_edits(spark: SparkSession, path: str) -> list[tuple[str, str, str]]:
+    """Written edits as a list; none of their new names is edited itself, so their order doesn't matter."""
+    return sorted(map(tuple, spark.read.parquet(path).select("kind", "old", "new").collect()))
