@@ -1,6 +1,6 @@
 """Find the passages of test items that occur verbatim in training documents.
 
-Documents are read in shards of a few megabytes. Each shard gets a suffix
+Documents are read in shards of about a megabyte. Each shard gets a suffix
 array over its words, and every suffix of every test item that begins a full
 window is looked up in it by binary search, which gives all places where the
 window occurs. Neighbouring windows join into the longest verbatim matches.

@@ -57,7 +57,7 @@ def add_by_texts(
     make: Callable[[pa.RecordBatch], pa.Array],
     chunk_bytes: int = textscan.CHUNK_BYTES,
 ) -> DataFrame:
-    """Append column ``name``, which ``make`` computes for record batches of a few megabytes of text each.
+    """Append column ``name``, which ``make`` computes for record batches of about a megabyte of text each.
 
     Rows and all other columns pass through unchanged, in place, without a shuffle.
     """
