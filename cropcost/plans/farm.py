@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 
 from cropcost.config import cut_lineage, dataset_tag, output_path
 from cropcost.functions.text import farm_of_file, first_segment, null_safe_key
-from cropcost.functions.units import atom_table, unit_dimension, unit_terms, with_conversion
+from cropcost.functions.units import atom_table, unit_dimension, unit_terms, units_of, with_conversion
 from cropcost.operators import bom, costing, farm, geography, pricing
 from cropcost.operators import survey as survey_ops
-from cropcost.sources import ingest
-from cropcost.plans import vocabulary
+from cropcost.plans import regional, vocabulary
+from cropcost.sources import delivered, ingest
 from cropcost.sources.tables import Tables
 
 class FarmModel:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, tables: Tables | None = None):
         self.spark = spark
-        self.t = Tables(spark, data_dir)
+        self.t = tables or Tables(spark, data_dir)
 
     @cached_property
     def farms(self) -> DataFrame:
@@ -82,6 +82,27 @@ class FarmModel:
     def op_cost(self) -> DataFrame:
         return costing.operation_cost(self.priced, self.farms)
 
+    @cached_property
+    def timeline(self) -> DataFrame:
+        """Monthly cost and running total of each farm."""
+        costs = self.op_cost.where(F.col("class").isNull()).select("farm", "operation", "cost")
+        occurrences = (
+            farm.schedule_intervals(self.t.schedule_entries)
+            .where(F.col("start").isNotNull())
+            .join(self.farms.select("farm"), "farm")
+            .join(costs, ["farm", "operation"])
+        )
+        return farm.farm_months(occurrences.select("farm", "start", "months", "cost"))
+
+    @cached_property
+    def returns(self) -> DataFrame:
+        """Revenue, cost and net return of each farm."""
+        yields = self.t.schedule_entries.where(F.col("yield").isNotNull()).select(
+            farm_of_file(F.col("source_file")).alias("farm"), "yield", "unit"
+        )
+        market = survey_ops.price_averages(survey_ops.commodity_prices(self.t.survey_records))
+        return costing.net_return(self.farms, yields, costing.farm_costs(self.op_cost), market)
+
     @cached_property
     def per_farm(self) -> DataFrame:
         return self.farms.select("farm", "authority", "commodity_key", "size_value").join(
@@ -114,28 +135,43 @@ def operation_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cost and running total per farm, spreading each scheduled
     operation's cost over the months it runs."""
-    m = FarmModel(spark, data_dir)
-    costs = m.op_cost.where(F.col("class").isNull()).select("farm", "operation", "cost")
-    occ = (
-        farm.schedule_intervals(m.t.schedule_entries)
-        .where(F.col("start").isNotNull())
-        .join(m.farms.select("farm"), "farm")
-        .join(costs, ["farm", "operation"])
-    )
-    return farm.farm_months(occ.select("farm", "start", "months", "cost")).select(
-        "farm", "month", "cost", "cumulative_cost"
-    )
+    return FarmModel(spark, data_dir).timeline.select("farm", "month", "cost", "cumulative_cost")
 
 
 def net_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue from scheduled yields at state market prices, less cost."""
+    return FarmModel(spark, data_dir).returns
+
+
+def delivered_net_return(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Net return of every farm in delivered authority folders, from their raw CSV files.
+
+    Landed tables, bad records and the farms' results are written below
+    ``out_dir``. An authority with a bad record has no farms there.
+    """
+    target = out_dir or output_path(spark, "delivered_net_return", dataset_tag(data_dir))
+    given = Tables(spark, data_dir)
+    landed = delivered.load_farm_tables(given.delivered_files, f"{target}/landed")
+    landed["farm_sites"] = landed["farm_sites"].where("farm is not null")
+    m = FarmModel(spark, data_dir, given.replaced(landed))
+    m.op_cost = cut_lineage(m.op_cost)  # read by the costs and by the counts
+    unpriced = m.op_cost.where("class is null").groupBy("farm").agg(F.sum("unpriced_lines").alias("unpriced_lines"))
+    results = m.returns.join(unpriced, "farm", "left").fillna(0, ["unpriced_lines"])
+    results.write.mode("overwrite").parquet(f"{target}/farm_returns")
+    return spark.read.schema(results.schema).parquet(f"{target}/farm_returns")
+
+
+def farm_switch_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per farm plan, the price per ton that covers its costs and the one that matches the county's best crop."""
     m = FarmModel(spark, data_dir)
-    yields = (
-        m.t.schedule_entries.where(F.col("yield").isNotNull())
-        .select(farm_of_file(F.col("source_file")).alias("farm"), "yield", "unit")
+    alias = F.create_map(*[F.lit(x) for pair in costing.YIELD_UNIT_ALIASES.items() for x in pair])
+    harvests = m.t.schedule_entries.where("start is not null and yield is not null").select(
+        farm_of_file(F.col("source_file")).alias("farm"), "yield", F.coalesce(F.try_element_at(alias, F.col("unit")), "unit").alias("unit"),
+        F.lit("[ston_av]").alias("ton"),
     )
-    market = survey_ops.price_averages(survey_ops.commodity_prices(m.t.survey_records))
-    return costing.net_return(m.farms, yields, costing.farm_costs(m.op_cost), market)
+    units = cut_lineage(unit_dimension(units_of(harvests, harvests.select(F.col("ton").alias("unit")))))
+    tons = with_conversion(harvests, units, "unit", "ton", prefix="ton").select("farm", (F.col("yield") * F.col("ton_ratio")).alias("tons"))
+    return farm.switch_prices(m.timeline, m.farms, tons, regional.county_net_return(spark, data_dir))
 
 
 def farm_cost_by_commodity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from cropcost.config import cut_lineage, dataset_tag, output_path
 from cropcost.functions.text import is_readable, readable_double
 from cropcost.operators import edits, exports, regional, suggestions
 from cropcost.operators import survey as survey_ops
-from cropcost.plans import vocabulary
+from cropcost.plans import survey, vocabulary
 from cropcost.sources import ingest
 from cropcost.sources.tables import Tables
 
@@ -121,6 +121,22 @@ def regional_difference(
     )
 
 
+def regional_gap_causes(spark: SparkSession, data_dir: str, base: str = DEFAULT_BASE_STATE) -> DataFrame:
+    """Every state's net-return gap to a base state, by yield, prices and each input."""
+    t = Tables(spark, data_dir)
+    market = survey_ops.price_averages(survey_ops.commodity_prices(t.survey_records))
+    markets = cut_lineage(regional.state_markets(state_yields(t.survey_records), market, t.state_profiles))
+    return regional.gap_causes(
+        ingest.production_import(t.crop_budget_lines), ingest.regional_price_import(t.price_quotes), markets, base
+    )
+
+
+def county_net_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue less budgeted cost per acre for every county's crops, ranked within the county."""
+    states = Tables(spark, data_dir).state_profiles
+    return regional.county_net_return(survey.county_revenue(spark, data_dir), crop_cost(spark, data_dir), states)
+
+
 def vocabulary_edit_batch(spark: SparkSession, data_dir: str, edit_list=edits.UNIT_SPELLING_EDITS,
                           out_dir: str | None = None) -> DataFrame:
     """Apply an ordered list of renames; write edited quotes and catalog and

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropcost.config import cut_lineage, dataset_tag, output_path
 from cropcost.operators import survey as ops
+from cropcost.sources import editions
 from cropcost.sources.tables import read_table
 
 
@@ -121,12 +125,11 @@ SUMMARY_TABLES = (
 )
 
 
-def build_survey_summary(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
-    """Write the six survey summary tables under ``out_dir``, replacing any
-    earlier version, and return their row counts."""
+def summary_frames(raw: DataFrame) -> dict[str, DataFrame]:
+    """The six survey summary tables."""
     prices = ops.commodity_prices(raw)
     cube = _shared_cube(raw)
-    frames = {
+    return {
         "harvest_summary": ops.harvest_summary(cube),
         "yield_by_irrigation": ops.yield_by_irrigation(cube),
         "county_yield_fallback": ops.county_yield_fallback(cube),
@@ -134,7 +137,12 @@ def build_survey_summary(spark: SparkSession, raw: DataFrame, out_dir: str) -> D
         "survey_price_averages": ops.price_averages(prices),
         "commodity_coverage": ops.commodity_coverage(raw, prices),
     }
-    for name, frame in frames.items():
+
+
+def build_survey_summary(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Write the six survey summary tables under ``out_dir``, replacing any
+    earlier version, and return their row counts."""
+    for name, frame in summary_frames(raw).items():
         frame.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     counts = [
         spark.read.parquet(f"{out_dir}/{name}").groupBy().count().select(
@@ -151,3 +159,42 @@ def build_survey_summary(spark: SparkSession, raw: DataFrame, out_dir: str) -> D
 def survey_summary_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the survey summary tables and report their row counts."""
     return build_survey_summary(spark, _raw(spark, data_dir), out_dir or output_path(spark, "survey_summary", dataset_tag(data_dir)))
+
+
+#: Names under which other jobs read the summaries, and the summary behind each.
+PUBLISHED_NAMES = {
+    "commodity_harvest": "harvest_summary",
+    "commodity_yield": "yield_by_irrigation",
+    "commodity_county_yield": "county_yield_fallback",
+    "commodity_price": "survey_commodity_prices",
+    "commodity_list": "commodity_coverage",
+}
+
+
+def external_summary_tables(
+    spark: SparkSession, data_dir: str, first_until: int = 2010, out_dir: str | None = None, database: str = "survey_summaries"
+) -> DataFrame:
+    """Publish the survey summaries as named tables, first of the years up to ``first_until``, then of all years.
+
+    Each edition has its own folders, so both stay readable. Afterwards the
+    names in ``database`` point to the full edition. The result has the rows and
+    null fields of each edition's tables, as read by name.
+    """
+    target = out_dir or output_path(spark, "external_summaries", dataset_tag(data_dir))
+    raw = _raw(spark, data_dir)
+    read = []
+    for edition, rows in {"first": raw.where(F.col("year").try_cast("int") <= first_until), "full": raw}.items():
+        summaries = summary_frames(rows)
+        frames = {name: summaries[summary] for name, summary in PUBLISHED_NAMES.items()}
+        editions.write_edition(frames, f"{target}/{edition}")
+        editions.point_tables(spark, frames, f"{target}/{edition}", database)
+        counts = []
+        for name in frames:
+            table = spark.table(f"{database}.{name}")
+            nulls = reduce(add, [F.col(c).isNull().cast("long") for c in table.columns])
+            counts.append(table.agg(
+                F.lit(edition).alias("edition"), F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
+                F.coalesce(F.sum(nulls), F.lit(0)).alias("nulls"),
+            ))
+        read.append(cut_lineage(reduce(DataFrame.unionByName, counts)))  # before the names move on
+    return reduce(DataFrame.unionByName, read)

@@ -53,3 +53,9 @@ class Tables:
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.data_dir, name)
         return self._frames[name]
+
+    def replaced(self, frames: dict[str, DataFrame]) -> Tables:
+        """The same folder with some of its tables taken from elsewhere."""
+        other = Tables(self.spark, self.data_dir)
+        other._frames.update(frames)
+        return other
