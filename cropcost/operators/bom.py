@@ -140,48 +140,63 @@ def explode_requirements(lines: DataFrame, paths: DataFrame, dim: DataFrame) ->
     return base.unionByName(children)
 
 
+def cyclic_part(edges: DataFrame) -> DataFrame:
+    """The edges that can lie on a loop or between loops.
+
+    Edges from a material that nothing requires, or to one that requires
+    nothing, are on no loop. They are taken away until there are none, which
+    takes half as many rounds as the graph without its loops has levels.
+    """
+    left = edges.count()
+    while left:
+        required = edges.select(F.col("authority").alias("r_authority"), F.col("requires").alias("r_material")).distinct()
+        requiring = edges.select(F.col("authority").alias("r_authority"), F.col("material").alias("r_material")).distinct()
+        same = F.col("authority").eqNullSafe(F.col("r_authority"))
+        edges = cut_lineage(
+            edges.join(required, same & (F.col("material") == F.col("r_material")), "left_semi")
+            .join(requiring, same & (F.col("requires") == F.col("r_material")), "left_semi")
+        )
+        before, left = left, edges.count()
+        if left == before:
+            break
+    return edges
+
+
 def requirement_cycles(requirements: DataFrame) -> DataFrame:
     """Materials whose requirements lead back to themselves, with the fewest
     edges of such a loop, per authority (a null authority is its own group).
 
-    Breadth-first search from every material at once: each round extends the
-    newly reached (start, node) pairs by one edge and keeps only pairs not
-    reached before, so the work per round is bounded by the graph, and the
-    number of rounds by its longest shortest path.
+    Breadth-first search from every material that may lie on a loop, all at
+    once. Each round extends the newly reached (start, node) pairs by one edge.
+    A start that is reached again has its shortest loop and leaves the search,
+    so short loops cost few rounds however large the graph is.
     """
-    edges = requirements.select("authority", "material", "requires").distinct()
+    edges = cyclic_part(requirements.select("authority", "material", "requires").distinct())
     e = edges.select(
         F.col("authority").alias("e_authority"),
         F.col("material").alias("e_material"),
         F.col("requires").alias("e_requires"),
     )
-    reached = cut_lineage(
-        edges.select("authority", F.col("material").alias("start"), F.col("requires").alias("node"), F.lit(1).alias("dist"))
-    )
-    frontier = reached.where(F.col("node") != F.col("start"))
+    new = edges.select("authority", F.col("material").alias("start"), F.col("requires").alias("node"), F.lit(1).alias("dist"))
+    # Rounds are written once each and read together, never written again.
+    reached = new
     dist = 1
-    while True:
+    while not new.isEmpty():
         dist += 1
+        closed = new.where("node = start").select(F.col("authority").alias("c_authority"), F.col("start").alias("c_start"))
+        frontier = new.join(closed, F.col("authority").eqNullSafe(F.col("c_authority")) & (F.col("start") == F.col("c_start")), "left_anti")
         step = (
-            frontier.join(
-                e,
-                frontier["authority"].eqNullSafe(F.col("e_authority")) & (frontier["node"] == F.col("e_material")),
-            )
+            frontier.join(e, F.col("authority").eqNullSafe(F.col("e_authority")) & (F.col("node") == F.col("e_material")))
             .select("authority", "start", F.col("e_requires").alias("node"), F.lit(dist).alias("dist"))
             .distinct()
         )
-        new = step.join(
-            reached.select("authority", "start", "node"),
-            step["authority"].eqNullSafe(reached["authority"])
-            & (step["start"] == reached["start"])
-            & (step["node"] == reached["node"]),
+        known = reached.select(F.col("authority").alias("k_authority"), F.col("start").alias("k_start"), F.col("node").alias("k_node"))
+        new = cut_lineage(step.join(
+            known,
+            F.col("authority").eqNullSafe(F.col("k_authority")) & (F.col("start") == F.col("k_start")) & (F.col("node") == F.col("k_node")),
             "left_anti",
-        )
-        if new.isEmpty():
-            break
-        new = cut_lineage(new)
-        reached = cut_lineage(reached.unionByName(new))
-        frontier = new.where(F.col("node") != F.col("start"))
+        ))
+        reached = reached.unionByName(new)
     return (
         reached.where(F.col("node") == F.col("start"))
         .groupBy("authority", F.col("start").alias("material"))
@@ -191,19 +206,20 @@ def requirement_cycles(requirements: DataFrame) -> DataFrame:
 
 def reachable_materials(requirements: DataFrame, roots: DataFrame) -> DataFrame:
     """Materials reachable from each root over requirements of any authority,
-    the root included. ``roots``: key, material. Output: key, material."""
-    edges = requirements.select("material", "requires").distinct()
-    closure = cut_lineage(edges.select(F.col("material").alias("src"), F.col("requires").alias("dst")).distinct())
-    frontier = closure
-    e = edges.select(F.col("material").alias("e_m"), F.col("requires").alias("e_r"))
-    while True:
-        step = frontier.join(e, frontier["dst"] == F.col("e_m")).select("src", F.col("e_r").alias("dst")).distinct()
-        new = step.join(closure, ["src", "dst"], "left_anti")
-        if new.isEmpty():
-            break
-        new = cut_lineage(new)
-        closure = cut_lineage(closure.unionByName(new))
-        frontier = new
+    the root included. ``roots``: key, material. Output: key, material.
+
+    The graph is walked once from each distinct root material, not from each key.
+    """
+    edges = cut_lineage(requirements.select("material", "requires").distinct())
     rooted = roots.select("key", F.col("material").alias("src")).distinct()
+    e = edges.select(F.col("material").alias("e_m"), F.col("requires").alias("e_r"))
+    new = cut_lineage(
+        edges.select(F.col("material").alias("src"), F.col("requires").alias("dst")).join(rooted.select("src").distinct(), "src", "left_semi")
+    )
+    closure = new
+    while not new.isEmpty():
+        step = new.join(e, F.col("dst") == F.col("e_m")).select("src", F.col("e_r").alias("dst")).distinct()
+        new = cut_lineage(step.join(closure, ["src", "dst"], "left_anti"))
+        closure = closure.unionByName(new)
     reach = rooted.join(closure, "src").select("key", F.col("dst").alias("material"))
     return rooted.select("key", F.col("src").alias("material")).unionByName(reach).distinct()
