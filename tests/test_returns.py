@@ -8,6 +8,7 @@ import pytest
 from cropcost.operators import farm as farm_ops
 from cropcost.operators import regional
 from cropcost.plans import farm
+from cropcost.plans import regional as regional_plans
 from tests.tables import SCHEMAS, state_row, survey_row, write_tables
 
 
@@ -30,6 +31,25 @@ def test_county_net_return(spark):
     }
 
 
+@pytest.fixture(scope="module")
+def sent_whole(spark):
+    """The joins for which the costing of budget files sends one side whole to every task."""
+    file = "aa/s1/CA-Hay.csv"
+    folder = write_tables(spark, {
+        "crop_budget_lines": [(file, "Seed", "CA", None, None, None, "h", 2.0)],
+        "price_quotes": [(1, "aa/CA-prices.csv", "Seed", "CA", 2010, 3.0, "h", None)],
+        "file_manifest": [(file, "production", "CA", 2011, "HAY", "aa", "aa/files.csv")],
+    })
+    costs = regional_plans.crop_cost(spark, folder)
+    assert [r["cost"] for r in costs.collect()] == [6.0]
+    plan = costs._jdf.queryExecution().sparkPlan().toString().splitlines()
+    return [line for line in plan if "BroadcastHashJoin" in line]
+
+
+def test_price_lookup_stays_where_its_rows_are(sent_whole):
+    assert not [join for join in sent_whole if "material" in join and "BuildLeft" in join]
+
+
 def causes(spark, base):
     lines = spark.createDataFrame(
         [("Seed", "CA", "HAY", "lb", 10.0, "a"), ("Seed", "CA", "HAY", "lb", 20.0, "b"), ("Water", "CA", "HAY", None, 4.0, "a"),
