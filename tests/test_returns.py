@@ -50,6 +50,10 @@ def test_price_lookup_stays_where_its_rows_are(sent_whole):
     assert not [join for join in sent_whole if "material" in join and "BuildLeft" in join]
 
 
+def test_years_of_files_stay_where_they_are(sent_whole):
+    assert not [join for join in sent_whole if "filename" in join]
+
+
 def causes(spark, base):
     lines = spark.createDataFrame(
         [("Seed", "CA", "HAY", "lb", 10.0, "a"), ("Seed", "CA", "HAY", "lb", 20.0, "b"), ("Water", "CA", "HAY", None, 4.0, "a"),
