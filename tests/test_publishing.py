@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from cropcost.operators import documents as document_ops
 from cropcost.plans import documents, farm, ingest, reference_sql, streams
 from tests.compare import assert_same_rows, duckdb_for, sf_dir
 from tests.tables import SCHEMAS, write_tables
@@ -128,6 +129,24 @@ def test_farm_documents_shape(spark):
     assert doc["prices"] == [{"material": "Diesel", "price": 2.81, "unit": "us$/[gal_us]"}]
 
 
+def test_farm_documents_are_dealt_out_by_size(spark, monkeypatch):
+    monkeypatch.setattr(document_ops, "TASK_BYTES", 100)
+    farms = [f"f{n}" for n in range(5)]
+    rows = {
+        "farm_sites": [(n, "aa", f, None, None, None, None, "aa/farms.csv") for n, f in enumerate(farms)],
+        "operation_lines": [(f"aa/{f}/operations.csv", "disc", "Diesel", 1.0, None, None) for f in farms],
+        "schedule_entries": [(f"aa/{f}/schedule.csv", None, None, "disc", None, None) for f in farms],
+        "file_manifest": [("aa/p.csv", "prices", None, None, None, "aa", "aa/price_lists.csv")],
+        "price_quotes": [(n, "aa/p.csv", "Diesel", None, None, float(n), None, None) for n in range(100)],
+    }
+    names = ("farm_sites", "schedule_entries", "operation_lines", "material_catalog", "material_requirements", "file_manifest", "price_quotes")
+    docs = document_ops.farm_documents(*[spark.createDataFrame(rows.get(name, []), SCHEMAS[name]) for name in names])
+    assert docs.rdd.getNumPartitions() > 100
+    found = {r.farm: json.loads(r.document) for r in docs.collect()}
+    assert set(found) == {f"aa/{f}" for f in farms}
+    assert all([p["price"] for p in d["prices"]] == [float(n) for n in range(100)] and "materials" not in d for d in found.values())
+
+
 def _rank_ok(values, got, q):
     values = sorted(values)
     n = len(values)
