@@ -142,6 +142,8 @@ def test_farm_documents_are_dealt_out_by_size(spark, monkeypatch):
     names = ("farm_sites", "schedule_entries", "operation_lines", "material_catalog", "material_requirements", "file_manifest", "price_quotes")
     docs = document_ops.farm_documents(*[spark.createDataFrame(rows.get(name, []), SCHEMAS[name]) for name in names])
     assert docs.rdd.getNumPartitions() > 100
+    # A broadcast of the farms would copy a text for all of them at once.
+    assert "Broadcast" not in docs._jdf.queryExecution().executedPlan().toString()
     found = {r.farm: json.loads(r.document) for r in docs.collect()}
     assert set(found) == {f"aa/{f}" for f in farms}
     assert all([p["price"] for p in d["prices"]] == [float(n) for n in range(100)] and "materials" not in d for d in found.values())
