@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cropcost.functions.units import unit_dimension
-from cropcost.operators import edits, geography, regional as regional_ops
+from cropcost.operators import edits, exports, geography, regional as regional_ops
 from cropcost.plans import documents, regional
 from tests.compare import sf_dir
 from tests.tables import state_row, write_tables
@@ -68,6 +68,38 @@ def test_catalog_export_is_sorted_and_keeps_empty_strings(spark, tmp_path):
     ]
 
 
+def test_production_export_writes_small_files_directly(spark, tmp_path, monkeypatch):
+    # Names and fields made up for the test, with characters that paths and CSV files escape.
+    odd = "a+b/s 1%2F/CA-Corn,_é[x]=#1.csv"
+    lines = [
+        (odd, "two\nlines", "CA", "b", "", None, "each", 1.5),
+        (odd, 'a "quoted", part\r', "CA", "b", None, "CORN", " h ", 1e-7),
+        (odd, "Seed", "CA", None, "", "", None, None),
+        (odd, "Seed", "CA", "a", "\\", "#", "each", 2e10),
+        (odd, "Seed", "CA", "a", "\\", "#", "each", 2e10),
+        *[(f"s/{n}/OR-Hay.csv", "Seed", "OR", "a", None, "HAY", "each", float(n)) for n in range(40)],
+    ]
+    folder = write_tables(spark, {"crop_budget_lines": lines})
+    expected = {(m, place, phase, op, crop, unit, n, f) for f, m, place, phase, op, crop, unit, n in lines if f != odd or crop is not None}
+
+    def stored(out):
+        return {p.parent.name: p.read_bytes() for p in out.rglob("*.csv") if p.is_file()}
+
+    out = tmp_path / "direct"
+    for _ in range(2):  # the second run replaces the first one's files
+        rows = [tuple(r) for r in regional.production_export(spark, folder, str(out)).collect()]
+        assert len(rows) == 44 and expected <= set(rows)
+    assert len(stored(out)) == len([p for p in out.rglob("part-*") if p.is_file()]) == 41 and (out / "_SUCCESS").exists()
+    # Hadoop's local file system starts processes for each file, and leaves a checksum beside it.
+    assert not list(out.rglob(".part-*.crc"))
+    # Other stores get the same files from Spark's own writer.
+    monkeypatch.setattr(exports, "_local_folder", lambda *_: None)
+    other = tmp_path / "other"
+    again = [tuple(r) for r in regional.production_export(spark, folder, str(other)).collect()]
+    assert sorted(again, key=repr) == sorted(rows, key=repr)
+    assert stored(other) == stored(out)
+
+
 def test_regional_budget_migration_files(spark, tmp_path):
     ts = dt.datetime(2010, 1, 1)
     folder = write_tables(
